@@ -8,9 +8,11 @@ physical plan to Catalyst; parameters of the checked reports have defaults here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geopulse.config import use_utc
-from geopulse.operators import counts
+from geopulse.operators import counts, feed, spatial
+from geopulse.operators import regions as region_ops
 from geopulse.operators.decode import decode_aggregates, decode_ratings
 from geopulse.sources.tables import read_table
 
@@ -42,3 +44,64 @@ def decode_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Changelog records decoded into window bounds, city and a 64-bit count."""
     (msgs,) = _tables(spark, folder, "aggregate_messages")
     return decode_aggregates(msgs)
+
+
+def _region_index(spark: SparkSession, folder: str) -> spatial.RegionIndex:
+    (regions,) = _tables(spark, folder, "regions")
+    return spatial.build_region_index(regions)
+
+
+def load_regions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable regions with polygon, ring, vertex and bounding-box figures."""
+    (regions,) = _tables(spark, folder, "regions")
+    return region_ops.load_regions(regions)
+
+
+def validate_regions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundary rows that cannot be used, with the reason."""
+    (regions,) = _tables(spark, folder, "regions")
+    return region_ops.validate_regions(regions)
+
+
+def region_areas_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Planar area and centroid of every usable region, holes subtracted."""
+    (regions,) = _tables(spark, folder, "regions")
+    return region_ops.region_areas(regions)
+
+
+def explode_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per rating object of every feed poll body."""
+    (polls,) = _tables(spark, folder, "feed_polls")
+    return feed.explode_feed(polls)
+
+
+def validate_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad poll bodies and bad rating objects with every failed rule."""
+    (polls,) = _tables(spark, folder, "feed_polls")
+    return feed.feed_row_reasons(polls)
+
+
+def dedup_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating objects kept once, from the first poll that delivered them."""
+    (polls,) = _tables(spark, folder, "feed_polls")
+    return feed.dedup_feed_rows(polls)
+
+
+def feed_poll_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly health of the feed."""
+    (polls,) = _tables(spark, folder, "feed_polls")
+    return feed.feed_poll_stats(polls)
+
+
+def tag_regions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed rating point tagged with the first region covering it, or Unknown."""
+    (polls,) = _tables(spark, folder, "feed_polls")
+    tagged = feed.tag_feed(polls, _region_index(spark, folder))
+    return tagged.select("poll_id", F.col("elem_index").cast("int").alias("elem_index"),
+                         "longitude", "latitude", "city")
+
+
+def enrich_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed bodies turned into city-tagged raw messages."""
+    (polls,) = _tables(spark, folder, "feed_polls")
+    return feed.enrich_feed(polls, _region_index(spark, folder))
