@@ -1,12 +1,17 @@
-"""Name -> job function of ``(spark, folder)``, for the command line and the tests."""
+"""Name -> job function of ``(spark, folder)``, for the command line and the tests.
+
+Every function of :mod:`geopulse.plans.jobs` named ``<name>_job`` is the job
+``<name>``; the streaming jobs of :mod:`geopulse.streaming.jobs` join them.
+"""
 
 from __future__ import annotations
 
 from geopulse.plans import jobs
 
-JOBS = {
-    "decode_ratings": jobs.decode_ratings_job,
-    "decode_aggregates": jobs.decode_aggregates_job,
-    "ratings_per_minute": jobs.ratings_per_minute_job,
-    "count_changelog": jobs.count_changelog_job,
-}
+
+def _collect(module) -> dict:
+    return {name[:-4]: getattr(module, name) for name in dir(module)
+            if name.endswith("_job") and not name.startswith("_")}
+
+
+JOBS = _collect(jobs)
