@@ -11,22 +11,41 @@ from geopulse.functions.json import as_text
 from geopulse.schemas import AGGREGATE_TEXT_SCHEMA, KEY_TIME_FORMAT, RATING_FIELDS, RATING_SCHEMA
 
 
+# Fields the producer writes as JSON numbers; their text is taken as written.
+NUMBER_FIELDS = ("longitude", "latitude")
+
+
+def _number_as_written(text: Column, name: str) -> Column:
+    """The literal text of a top-level JSON number field, or NULL when it is not a number."""
+    pattern = '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def decode_ratings(raw: DataFrame, fields: list[str] | None = None,
-                   time_col: str = "timestamp") -> DataFrame:
+                   time_col: str = "timestamp", extra: list[str] | None = None) -> DataFrame:
     """Decode raw topic messages into the declared text fields plus the record time.
 
     Each value is read as UTF-8 JSON with the six-field string schema: a field is
-    its string value, or the JSON text of a number. Values that are NULL, not JSON
-    or not an object decode to NULL fields; such messages are kept (they are still
-    counted downstream). ``fields`` narrows the schema on hot paths so only the
-    needed fields are materialised.
+    its string value, or the JSON text of a number as written (Spark's JSON reader
+    would re-format a number such as 0.0005 as 5.0E-4, so coordinate numbers are
+    taken from the message text). Values that are NULL, not JSON or not an object
+    decode to NULL fields; such messages are kept (they are still counted
+    downstream). ``fields`` narrows the schema on hot paths so only the needed
+    fields are materialised.
     """
     wanted = fields or RATING_FIELDS
     schema = RATING_SCHEMA if fields is None else ", ".join(f"{f} string" for f in wanted)
-    keep = [c for c in ("partition", "offset") if c in raw.columns]
-    return (raw.select(*keep, F.col(time_col).alias("ingest_timestamp"),
-                       F.from_json(as_text("value"), schema).alias("payload"))
-               .select(*keep, "ingest_timestamp", *[F.col(f"payload.{f}").alias(f) for f in wanted]))
+    keep = [c for c in ("partition", "offset") if c in raw.columns] + list(extra or [])
+    parsed = raw.select(*keep, F.col(time_col).alias("ingest_timestamp"), as_text("value").alias("_text"))
+    parsed = parsed.withColumn("payload", F.from_json("_text", schema))
+
+    def out(f: str) -> Column:
+        value = F.col(f"payload.{f}")
+        if f in NUMBER_FIELDS:
+            value = F.when(value.isNotNull(), F.coalesce(_number_as_written(F.col("_text"), f), value))
+        return value.alias(f)
+
+    return parsed.select(*keep, "ingest_timestamp", *[out(f) for f in wanted])
 
 
 def decode_aggregates(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -67,26 +86,24 @@ def raw_message_reasons(raw: DataFrame) -> DataFrame:
     range), ``rating`` (not a half-star text) and ``datetime`` (not a real
     'yyyy-MM-dd HH:mm:ss' time).
     """
-    text = as_text("value")
-    parsed = F.try_parse_json(text)
-    is_obj = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    payload = F.from_json(text, RATING_SCHEMA)
-    df = raw.select("partition", "offset", "timestamp", "value",
-                    is_obj.alias("_obj"), payload.alias("p"))
+    is_obj = F.coalesce(F.schema_of_variant(F.try_parse_json(as_text("value"))).startswith("OBJECT"), F.lit(False))
+    df = decode_ratings(raw.withColumn("_obj", is_obj).withColumn("_ts", F.col("timestamp"))
+                           .withColumn("_value", F.col("value")), extra=["_obj", "_ts", "_value"])
 
     def p(name: str) -> Column:
-        return F.col(f"p.{name}")
+        return F.col(name)
 
     obj = F.col("_obj")
     reasons = sorted_reasons(
-        ("null_value", F.col("value").isNull()),
-        ("not_object", F.col("value").isNotNull() & ~obj),
+        ("null_value", F.col("_value").isNull()),
+        ("not_object", F.col("_value").isNotNull() & ~obj),
         ("no_city", obj & p("city").isNull()),
         ("coordinates", obj & ~coordinate_ok(p("longitude"), p("latitude"))),
         ("rating", obj & ~valid_rating(p("rating"))),
         ("datetime", obj & ~valid_datetime(p("datetime"))),
     )
-    return df.select("partition", "offset", "timestamp", "value", reasons.alias("reasons"))
+    return df.select("partition", "offset", F.col("_ts").alias("timestamp"), F.col("_value").alias("value"),
+                     reasons.alias("reasons"))
 
 
 def aggregate_message_reasons(messages: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def _norm(value, column: str):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return float(f"{value:.9g}")
     if isinstance(value, bool):
         return value
     if isinstance(value, int):
@@ -58,14 +58,33 @@ def normalise(cols: list[str], rows) -> Counter:
     return Counter(tuple(_norm(v, c) for v, c in zip(row, cols)) for row in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.3f}" if isinstance(v, float) else repr(v)) for v in row)
+
+
+def _close_multisets(got: Counter, want: Counter) -> bool:
+    a = sorted(got.elements(), key=_sort_key)
+    b = sorted(want.elements(), key=_sort_key)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def assert_same(spark_df, folder: str, sql: str, limit_report: int = 5) -> None:
-    """Assert the Spark result equals the SQL result as a multiset of rows."""
+    """Assert the Spark result equals the SQL result as a multiset of rows
+    (floats equal to nine significant digits)."""
     s_cols = spark_df.columns
     s_rows = [tuple(r) for r in spark_df.collect()]
     d_cols, d_rows = duckdb_rows(folder, sql)
     assert list(d_cols) == list(s_cols), (d_cols, s_cols)
     got, want = normalise(s_cols, s_rows), normalise(d_cols, d_rows)
-    if got != want:
+    if got != want and not _close_multisets(got, want):
         extra = list((got - want).items())[:limit_report]
         missing = list((want - got).items())[:limit_report]
         raise AssertionError(f"{len(s_rows)} vs {len(d_rows)} rows; only in Spark: {extra}; "
