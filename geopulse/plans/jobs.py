@@ -20,11 +20,8 @@ from geopulse.operators.decode import (aggregate_message_reasons, decode_aggrega
 from geopulse.sources.tables import read_table
 
 # Moments used by the point-in-time reports when no other is given.
-RETENTION_AS_OF = dt.datetime(2024, 3, 15)
 FRESHNESS_AS_OF = dt.datetime(2024, 3, 15)
 SERVING_AS_OF = dt.datetime(2024, 2, 20, 12, 0)
-BACKFILL_FROM = dt.date(2024, 2, 10)
-BACKFILL_TO = dt.date(2024, 2, 12)
 SERIES_START = dt.datetime(2024, 2, 4, 14, 0)
 SERIES_END = dt.datetime(2024, 2, 4, 15, 0)
 
@@ -207,13 +204,6 @@ def city_recent_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     return serving.city_recent_windows(_landed(spark, folder))
 
 
-def retain_landed_job(spark: SparkSession, folder: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
-    """Landed rows inside the 30-day retention period, with their date."""
-    landed = _landed(spark, folder)
-    return serving.retain(landed, as_of).select("key", "value", "partition", "offset", "timestamp", "synced_at",
-                                                "date")
-
-
 def dedup_landed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """One landed row per source message."""
     return serving.dedup_landed_rows(_landed(spark, folder))
@@ -389,12 +379,6 @@ def approx_ingest_lag_percentiles_job(spark: SparkSession, folder: str) -> DataF
     return analytics.approx_ingest_lag_percentiles(_raw(spark, folder))
 
 
-def backfill_window_counts_job(spark: SparkSession, folder: str, from_date: dt.date = BACKFILL_FROM,
-                               to_date: dt.date = BACKFILL_TO) -> DataFrame:
-    """Per-minute city counts of a range of days, recomputed from the raw topic."""
-    return counts.backfill_window_counts(_raw(spark, folder), from_date, to_date)
-
-
 # Geography
 
 

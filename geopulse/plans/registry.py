@@ -1,12 +1,15 @@
 """Name -> job function of ``(spark, folder)``, for the command line and the tests.
 
-Every function of :mod:`geopulse.plans.jobs` named ``<name>_job`` is the job
-``<name>``; the streaming jobs of :mod:`geopulse.streaming.jobs` join them.
+A function named ``<name>_job`` in :mod:`geopulse.plans.jobs` (computes a
+result), :mod:`geopulse.plans.writers` (also stores or publishes it) or
+:mod:`geopulse.streaming.jobs` (runs streaming stages) is the job ``<name>``;
+where two modules share a name, the one that also writes is the job.
 """
 
 from __future__ import annotations
 
-from geopulse.plans import jobs
+from geopulse.plans import jobs, writers
+from geopulse.streaming import jobs as stream_jobs
 
 
 def _collect(module) -> dict:
@@ -14,4 +17,5 @@ def _collect(module) -> dict:
             if name.endswith("_job") and not name.startswith("_")}
 
 
-JOBS = _collect(jobs)
+COMPUTE_JOBS = _collect(jobs)
+JOBS = {**COMPUTE_JOBS, **_collect(writers), **_collect(stream_jobs)}
