@@ -11,6 +11,14 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Jobs whose final result is, by design, the result of another job's SQL: the
+# streaming forms given their whole input in one micro-batch, and the landing jobs.
+SAME_RESULT_AS = {
+    "stream_ratings_per_minute": "ratings_per_minute",
+    "stream_quarantine_raw_messages": "quarantine_raw_messages",
+    "stream_dedup_raw_messages": "dedup_raw_messages",
+}
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL text, for every ``.sql`` file in this package."""
@@ -18,4 +26,7 @@ def oracle_queries() -> dict[str, str]:
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    for job, same in SAME_RESULT_AS.items():
+        if same in out:
+            out[job] = out[same]
     return dict(sorted(out.items()))
