@@ -63,7 +63,7 @@ def usable_regions(regions: DataFrame) -> DataFrame:
             .select("name", "priority", F.filter(rings_ok, lambda poly: F.size(poly) > 0).alias("polygons")))
 
 
-def _open_ring(ring: Column) -> Column:
+def open_ring(ring: Column) -> Column:
     """The ring's positions without a closing position equal to the first."""
     n = F.size(ring)
     closed = (n > 1) & (ring[0][0] == ring[n - 1][0]) & (ring[0][1] == ring[n - 1][1])
@@ -82,7 +82,7 @@ def load_regions(regions: DataFrame) -> DataFrame:
     positions = F.flatten(rings)
     xs = F.transform(positions, lambda p: p[0])
     ys = F.transform(positions, lambda p: p[1])
-    n_vertices = F.aggregate(F.transform(rings, lambda r: F.size(_open_ring(r))), F.lit(0), lambda a, b: a + b)
+    n_vertices = F.aggregate(F.transform(rings, lambda r: F.size(open_ring(r))), F.lit(0), lambda a, b: a + b)
     return usable.select(
         "name", "priority",
         F.when(F.col("gtype") == "Polygon", F.lit(1)).otherwise(F.size("polygons")).alias("n_polygons"),
@@ -125,7 +125,7 @@ def region_rings(regions: DataFrame) -> DataFrame:
     """One row per ring: ``name, priority, part, ring, pts`` (open ring of [x, y])."""
     parts = region_parts(regions)
     rings = parts.select("name", "priority", "part", F.posexplode("rings").alias("ring", "positions"))
-    return rings.select("name", "priority", "part", "ring", _open_ring(F.col("positions")).alias("pts"))
+    return rings.select("name", "priority", "part", "ring", open_ring(F.col("positions")).alias("pts"))
 
 
 def region_edges(regions: DataFrame) -> DataFrame:

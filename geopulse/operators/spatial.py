@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.operators.regions import region_edges
+from geopulse.operators.regions import open_ring, region_parts, ring_edges
 from geopulse.schemas import UNKNOWN
 
 BAND_HEIGHT = 0.01
@@ -64,11 +64,19 @@ def build_region_index(regions: DataFrame, band_height: float = BAND_HEIGHT,
     micro-batch of a stream). Its size is measured once with a small aggregate
     over the index itself, never over the points.
     """
-    edges = region_edges(regions)
-    part_box = (edges.groupBy("name", "priority", "part")
-                     .agg(F.min(F.least("x1", "x2")).alias("min_x"), F.max(F.greatest("x1", "x2")).alias("max_x"),
-                          F.min(F.least("y1", "y2")).alias("min_y"), F.max(F.greatest("y1", "y2")).alias("max_y")))
-    e = edges.join(part_box, ["name", "priority", "part"])
+    parts = region_parts(regions)
+    xs = F.transform(F.flatten("rings"), lambda p: p[0])
+    ys = F.transform(F.flatten("rings"), lambda p: p[1])
+    boxed = parts.select("name", "priority", "part", "rings",
+                         F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
+                         F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"))
+    rings = boxed.select("name", "priority", "part", "min_x", "max_x", "min_y", "max_y",
+                         F.explode("rings").alias("positions"))
+    rings = rings.withColumn("pts", open_ring(F.col("positions")))
+    e = (rings.select("name", "priority", "part", "min_x", "max_x", "min_y", "max_y",
+                      F.explode(ring_edges(F.col("pts"))).alias("e"))
+              .select("name", "priority", "part", "min_x", "max_x", "min_y", "max_y",
+                      "e.x1", "e.y1", "e.x2", "e.y2"))
     band_lo = F.floor(F.least("y1", "y2") / F.lit(band_height)).cast("long")
     band_hi = F.floor(F.greatest("y1", "y2") / F.lit(band_height)).cast("long")
     col_lo = F.floor(F.col("min_x") / F.lit(column_width)).cast("long")
