@@ -62,3 +62,20 @@ def sorted_reasons(*rules: tuple[str, Column]) -> Column:
     """Array of the names of failed rules, sorted ascending (empty when all pass)."""
     named = [F.when(failed, F.lit(name)) for name, failed in rules]
     return F.array_sort(F.filter(F.array(*named), lambda x: x.isNotNull()))
+
+
+def decimal_floor_scaled(text: Column, digits: int = 1) -> Column:
+    """``floor(value * 10**digits)`` of a plain decimal text, exactly, as a long.
+
+    Works on the digits themselves (integer part and leading fractional digits),
+    so no binary rounding and no wide decimal arithmetic is involved. ``text``
+    must match :data:`DECIMAL_PATTERN`.
+    """
+    negative = text.startswith("-")
+    body = F.regexp_replace(text, "^-", "")
+    has_point = body.contains(".")
+    int_part = F.substring_index(body, ".", 1)
+    frac = F.when(has_point, F.substring_index(body, ".", -1)).otherwise(F.lit(""))
+    head = F.concat(int_part, F.rpad(frac, digits, "0")).cast("long")
+    rest_nonzero = F.substring(frac, digits + 1, 1 << 20).rlike("[1-9]")
+    return F.when(negative, -head - F.when(rest_nonzero, 1).otherwise(0)).otherwise(head)

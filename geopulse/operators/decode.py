@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.checks import (decimal_value, in_lat_range, in_lon_range, iso_time,
                                        sorted_reasons, valid_datetime, valid_rating)
+from geopulse.functions.frames import computed_once
 from geopulse.functions.json import as_text
 from geopulse.schemas import AGGREGATE_TEXT_SCHEMA, KEY_TIME_FORMAT, RATING_FIELDS, RATING_SCHEMA
 
@@ -45,7 +46,7 @@ def decode_ratings(raw: DataFrame, fields: list[str] | None = None,
             value = F.when(value.isNotNull(), F.coalesce(_number_as_written(F.col("_text"), f), value))
         return value.alias(f)
 
-    return parsed.select(*keep, "ingest_timestamp", *[out(f) for f in wanted])
+    return computed_once(parsed.select(*keep, "ingest_timestamp", *[out(f) for f in wanted]))
 
 
 def decode_aggregates(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -57,14 +58,15 @@ def decode_aggregates(messages: DataFrame, extra: list[str] | None = None) -> Da
     text = as_text("value")
     payload = F.from_json(text, AGGREGATE_TEXT_SCHEMA + ", ratings_per_minute bigint")
     extra = extra or []
-    return (messages.select("partition", "offset", F.col("timestamp").alias("ingest_timestamp"),
-                            as_text("key").alias("key"), payload.alias("p"), *extra)
-                    .select("partition", "offset", "ingest_timestamp", "key", *extra,
-                            F.col("p.window_start").alias("window_start"),
-                            F.col("p.window_end").alias("window_end"),
-                            F.col("p.city").alias("city"),
-                            F.col("p.ratings_per_minute").alias("ratings_per_minute"))
-                    .withColumn("window_start_ts", iso_time(F.col("window_start"))))
+    return computed_once(
+        messages.select("partition", "offset", F.col("timestamp").alias("ingest_timestamp"),
+                        as_text("key").alias("key"), payload.alias("p"), *extra)
+                .select("partition", "offset", "ingest_timestamp", "key", *extra,
+                        F.col("p.window_start").alias("window_start"),
+                        F.col("p.window_end").alias("window_end"),
+                        F.col("p.city").alias("city"),
+                        F.col("p.ratings_per_minute").alias("ratings_per_minute"))
+                .withColumn("window_start_ts", iso_time(F.col("window_start"))))
 
 
 def window_key(city: Column, window_start: Column) -> Column:
@@ -102,8 +104,8 @@ def raw_message_reasons(raw: DataFrame) -> DataFrame:
         ("rating", obj & ~valid_rating(p("rating"))),
         ("datetime", obj & ~valid_datetime(p("datetime"))),
     )
-    return df.select("partition", "offset", F.col("_ts").alias("timestamp"), F.col("_value").alias("value"),
-                     reasons.alias("reasons"))
+    return computed_once(df.select("partition", "offset", F.col("_ts").alias("timestamp"),
+                                   F.col("_value").alias("value"), reasons.alias("reasons")))
 
 
 def aggregate_message_reasons(messages: DataFrame) -> DataFrame:
@@ -131,5 +133,5 @@ def aggregate_message_reasons(messages: DataFrame) -> DataFrame:
         ("bad_window", obj & F.coalesce(bad_window, F.lit(True))),
         ("key_mismatch", obj & start_ts.isNotNull() & (F.col("key") != expected_key)),
     )
-    return dec.select("partition", "offset", F.col("ingest_timestamp").alias("timestamp"),
-                      reasons.alias("reasons"))
+    return computed_once(dec.select("partition", "offset", F.col("ingest_timestamp").alias("timestamp"),
+                                    reasons.alias("reasons")))

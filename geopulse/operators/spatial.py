@@ -104,19 +104,20 @@ def covers(edges: Column, x: Column, y: Column) -> Column:
     edge when ``c = 0`` inside the edge's bounding box; the ray towards +x crosses
     an edge when exactly one end lies above the point and ``c > 0`` agrees with
     the edge pointing upwards. No division, so exact points stay exact.
-    """
-    def cross(e):
-        return (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
-
-    def on_edge(e):
-        return ((cross(e) == 0)
-                & x.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
-                & y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
 
-    def crossing(e):
-        return ((e["y1"] > y) != (e["y2"] > y)) & ((cross(e) > 0) == (e["y2"] > e["y1"]))
-
-    return F.exists(edges, on_edge) | (F.size(F.filter(edges, crossing)) % 2 == 1)
+    One pass over the edges: edges whose latitude range misses the point are
+    skipped before any arithmetic; a point on an edge ends the count with -1.
+    """
+    def step(acc, e):
+        in_y = y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"]))
+        c = (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
+        on_edge = (c == 0) & x.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+        crosses = ((e["y1"] > y) != (e["y2"] > y)) & ((c > 0) == (e["y2"] > e["y1"]))
+        return (F.when(acc < 0, acc).when(~in_y, acc).when(on_edge, F.lit(-1))
+                 .when(crosses, acc + 1).otherwise(acc))
+
+    count = F.aggregate(edges, F.lit(0), step)
+    return (count < 0) | (count % 2 == 1)
 
 
 def tag_regions(points: DataFrame, index: RegionIndex, lon: str = "longitude", lat: str = "latitude",

@@ -16,8 +16,23 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one table of a data folder, spread over the cluster's task slots.
+
+    A large table arrives in many splits and is read as is. A table stored in
+    fewer splits than there are task slots (for example one big row group) would
+    leave most slots idle through the CPU-heavy decoding that follows, so it is
+    spread with a round-robin repartition; filters and column pruning still reach
+    the scan through it.
+    """
+    return spread(spark.read.parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the task slots when it has fewer partitions than slots."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
