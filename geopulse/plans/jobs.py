@@ -409,6 +409,12 @@ def region_event_density_job(spark: SparkSession, folder: str) -> DataFrame:
     return geo_reports.region_event_density(polls, regions, _region_index(spark, folder))
 
 
+def nearest_region_for_unknown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For untagged feed points, the nearest usable region and the distance to it."""
+    polls, regions = _tables(spark, folder, "feed_polls", "regions")
+    return geo_reports.nearest_region_for_unknown(polls, regions, _region_index(spark, folder))
+
+
 def region_bbox_overlaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of usable regions with intersecting bounding boxes."""
     (regions,) = _tables(spark, folder, "regions")

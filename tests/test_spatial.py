@@ -184,3 +184,41 @@ def test_row_count_is_preserved(spark, sf0001):
     index = spatial.build_region_index(read_table(spark, sf0001, "regions"))
     assert feed.tag_feed(polls, index).count() == feed.explode_feed(polls).count()
     assert feed.enrich_feed(polls, index).where(F.col("city").isNull()).count() == 0
+
+
+def _segment_distance(px, py, x1, y1, x2, y2):
+    dx, dy = x2 - x1, y2 - y1
+    length2 = dx * dx + dy * dy
+    t = 0.0 if length2 == 0 else max(0.0, min(1.0, ((px - x1) * dx + (py - y1) * dy) / length2))
+    qx, qy = x1 + t * dx, y1 + t * dy
+    return ((px - qx) ** 2 + (py - qy) ** 2) ** 0.5
+
+
+def test_nearest_region_matches_brute_force(spark, sf0001):
+    from geopulse.operators import geo_reports
+    from geopulse.operators.regions import region_edges
+
+    regions = read_table(spark, sf0001, "regions")
+    polls = read_table(spark, sf0001, "feed_polls")
+    index = spatial.build_region_index(regions)
+    got = {(r.poll_id, r.elem_index): (r.nearest, r.distance)
+           for r in geo_reports.nearest_region_for_unknown(polls, regions, index).collect()}
+    edges = [tuple(r) for r in region_edges(regions).select("priority", "name", "x1", "y1", "x2", "y2").collect()]
+    unknown = [r for r in feed.tag_feed(polls, index).collect()
+               if r.city == "Unknown" and r.longitude is not None and r.latitude is not None]
+    assert len(got) == len(unknown) > 0
+    for r in unknown:
+        best = min((_segment_distance(r.longitude, r.latitude, *e[2:]), e[0], e[1]) for e in edges)
+        name, dist = got[(r.poll_id, r.elem_index)]
+        assert abs(dist - best[0]) < 1e-12 and name == best[2], (r, best, name, dist)
+
+
+def test_nearest_region_far_points(spark):
+    pts = spark.createDataFrame([(1, 1000.0, -500.0), (2, 8.0, 8.0), (3, 20.0, 40.0)],
+                                "id int, longitude double, latitude double")
+    from geopulse.operators.nearest import nearest_regions
+
+    got = {r.id: (r.nearest, round(r.distance, 9)) for r in nearest_regions(pts, _regions(spark), ["id"]).collect()}
+    assert got[2] == ("Holed", 4.0)        # centre of the hole: 4 from the hole's edges
+    assert got[3][0] == "Tri"
+    assert got[1][0] is not None and got[1][1] > 500
