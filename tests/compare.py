@@ -23,6 +23,17 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def _json_numbers(value):
+    """Parsed JSON with integral floats as ints, so 48 and 48.0 compare equal."""
+    if isinstance(value, float) and value.is_integer():
+        return int(value)
+    if isinstance(value, list):
+        return [_json_numbers(v) for v in value]
+    if isinstance(value, dict):
+        return {k: _json_numbers(v) for k, v in value.items()}
+    return value
+
+
 def _norm(value, column: str):
     if value is None:
         return None
@@ -48,7 +59,7 @@ def _norm(value, column: str):
         return tuple(sorted((k, _norm(v, column)) for k, v in value.asDict().items()))
     if isinstance(value, str) and column in JSON_COLUMNS:
         try:
-            return json.dumps(json.loads(value), sort_keys=True)
+            return json.dumps(_json_numbers(json.loads(value)), sort_keys=True)
         except ValueError:
             return value
     return value
