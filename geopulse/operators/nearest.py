@@ -9,11 +9,12 @@ the point is resolved. Points that are not resolved go on to the next, coarser
 level. The last level is as large as the whole edge set, with cells clamped to
 it, so every point is resolved there.
 
-Each level is one equi-join of nine cell keys per pending point against that
-level's edge index (broadcast when its measured size allows, a shuffle join
-otherwise), a per-row minimum over the cell's edges, and a combinable minimum per
-point. The pending set is checkpointed between levels. Most points are resolved at
-the first levels, where cells hold few edges.
+Each index cell lists the edges (at coarse levels, the polygon parts) of its whole
+3 x 3 neighbourhood, so each level is one equi-join of one cell key per pending
+point (broadcast when the index's measured size allows, a shuffle join
+otherwise) and one scan of that row: no per-point shuffle. The pending set is
+checkpointed between levels. Most points are resolved at the first levels, where
+cells hold few edges.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ from geopulse.config import checkpoint_root
 from geopulse.operators.regions import region_edges
 
 BASE_CELL = 0.05
+# From this cell size on, cells list whole polygon parts (bounding box and edges)
+# instead of single edges, and parts are pruned by their box distance.
+PART_LEVEL = 1.0
+# Cell size ratio between consecutive levels.
+GROWTH = 4
 BROADCAST_LIMIT = 256 * 1024 * 1024
 EDGE_BYTES = 64
 
@@ -40,21 +46,53 @@ def segment_distance(px: Column, py: Column, e: Column) -> Column:
 
 
 def _closest(edges: Column, px: Column, py: Column) -> Column:
-    """The (distance, priority, name) of the closest edge in an array, ties to lower priority."""
+    """The (d, p, n) = (distance, priority, name) of the closest edge in an array.
+
+    Each edge's distance is computed once; the smallest struct is the closest edge,
+    ties going to the lower priority by the struct's field order.
+    """
+    return F.array_min(F.transform(edges, lambda e: F.struct(segment_distance(px, py, e).alias("d"),
+                                                             e["priority"].alias("p"), e["name"].alias("n"))))
+
+
+def _box_distance(px: Column, py: Column, part: Column) -> Column:
+    dx = F.greatest(part["min_x"] - px, F.lit(0.0), px - part["max_x"])
+    dy = F.greatest(part["min_y"] - py, F.lit(0.0), py - part["max_y"])
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def _closest_part(parts: Column, px: Column, py: Column) -> Column:
+    """Closest edge over polygon parts, nearest boxes first; a part whose box is
+    farther than the best distance so far cannot hold a closer edge and is skipped."""
     start = F.struct(F.lit(float("inf")).alias("d"), F.lit(2**31 - 1).alias("p"), F.lit(None).cast("string").alias("n"))
+    ranked = F.array_sort(F.transform(parts, lambda part: F.struct(_box_distance(px, py, part).alias("lb"),
+                                                                   part["edges"].alias("edges"))))
 
-    def step(acc, e):
-        d = segment_distance(px, py, e)
-        better = (d < acc["d"]) | ((d == acc["d"]) & (e["priority"] < acc["p"]))
-        return F.when(better, F.struct(d.alias("d"), e["priority"].alias("p"), e["name"].alias("n"))).otherwise(acc)
+    def step(acc, part):
+        return F.when(part["lb"] > acc["d"], acc).otherwise(
+            F.array_min(F.array(acc, _closest(part["edges"], px, py))))
 
-    return F.aggregate(edges, start, step)
+    return F.aggregate(ranked, start, step)
+
+
+def _part_index(edges: DataFrame, size: float) -> DataFrame:
+    g = F.lit(size)
+    parts = (edges.groupBy("priority", "name", "part")
+                  .agg(F.min(F.least("x1", "x2")).alias("min_x"), F.max(F.greatest("x1", "x2")).alias("max_x"),
+                       F.min(F.least("y1", "y2")).alias("min_y"), F.max(F.greatest("y1", "y2")).alias("max_y"),
+                       F.collect_list(F.struct("priority", "name", "x1", "y1", "x2", "y2")).alias("edges")))
+    placed = (parts.withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_x") / g) - 1,
+                                                          F.floor(F.col("max_x") / g) + 1)))
+                   .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_y") / g) - 1,
+                                                          F.floor(F.col("max_y") / g) + 1))))
+    return placed.groupBy("cx", "cy").agg(
+        F.collect_list(F.struct("min_x", "max_x", "min_y", "max_y", "edges")).alias("parts"))
 
 
 def _edge_index(edges: DataFrame, size: float) -> DataFrame:
     g = F.lit(size)
-    lo_x, hi_x = F.floor(F.least("x1", "x2") / g), F.floor(F.greatest("x1", "x2") / g)
-    lo_y, hi_y = F.floor(F.least("y1", "y2") / g), F.floor(F.greatest("y1", "y2") / g)
+    lo_x, hi_x = F.floor(F.least("x1", "x2") / g) - 1, F.floor(F.greatest("x1", "x2") / g) + 1
+    lo_y, hi_y = F.floor(F.least("y1", "y2") / g) - 1, F.floor(F.greatest("y1", "y2") / g) + 1
     placed = (edges.withColumn("cx", F.explode(F.sequence(lo_x, hi_x)))
                    .withColumn("cy", F.explode(F.sequence(lo_y, hi_y))))
     return placed.groupBy("cx", "cy").agg(F.collect_list(F.struct("priority", "name", "x1", "y1", "x2", "y2"))
@@ -71,11 +109,11 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
     """
     spark = points.sparkSession
     checkpoint_root(spark)
-    edges = region_edges(regions).select("priority", "name", "x1", "y1", "x2", "y2").cache()
+    edges = region_edges(regions).select("priority", "name", "part", "x1", "y1", "x2", "y2").cache()
     ext = edges.agg(F.min(F.least("x1", "x2")).alias("a"), F.max(F.greatest("x1", "x2")).alias("b"),
                     F.min(F.least("y1", "y2")).alias("c"), F.max(F.greatest("y1", "y2")).alias("d"),
                     F.count(F.lit(1)).alias("n")).first()
-    pending = points.select(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
+    pending = points.select(*keys, F.col(x).alias("_x"), F.col(y).alias("_y")).checkpoint()
     if not ext["n"]:
         return pending.select(*keys, F.lit(None).cast("string").alias("nearest"),
                               F.lit(None).cast("double").alias("distance"))
@@ -84,15 +122,16 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
     size = base
     while size < extent:
         sizes.append(size)
-        size *= 2
+        size *= GROWTH
     sizes.append(extent)
-    pending = pending.checkpoint()
     resolved = []
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     for level, size in enumerate(sizes):
         last = level == len(sizes) - 1
-        index = _edge_index(edges, size)
-        entries = index.select(F.sum(F.size("edges"))).first()[0] or 0
+        by_part = size >= PART_LEVEL
+        index = _part_index(edges, size) if by_part else _edge_index(edges, size)
+        sizes_col = (F.aggregate("parts", F.lit(0), lambda a, p: a + F.size(p["edges"])) if by_part
+                     else F.size("edges"))
+        entries = index.select(F.sum(sizes_col)).first()[0] or 0
         if entries * EDGE_BYTES <= broadcast_limit:
             index = F.broadcast(index)
         g = F.lit(size)
@@ -101,19 +140,16 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
             # Clamp far points next to the edge set so their block covers all of it.
             cx = F.least(F.greatest(cx, F.floor(F.lit(ext["a"]) / g)), F.floor(F.lit(ext["b"]) / g))
             cy = F.least(F.greatest(cy, F.floor(F.lit(ext["c"]) / g)), F.floor(F.lit(ext["d"]) / g))
-        probes = (pending.select(*keys, "_x", "_y", cx.alias("_cx"), cy.alias("_cy"), F.explode(offsets).alias("o"))
-                         .select(*keys, "_x", "_y", (F.col("_cx") + F.col("o.i")).alias("cx"),
-                                 (F.col("_cy") + F.col("o.j")).alias("cy")))
-        found = (probes.join(index, ["cx", "cy"])
-                       .select(*keys, _closest(F.col("edges"), F.col("_x"), F.col("_y")).alias("c"))
-                       .groupBy(*keys).agg(F.min(F.struct("c.d", "c.p", "c.n")).alias("b")))
-        done = found.where(F.lit(last) | (F.col("b.d") < F.lit(size))).select(
-            *keys, F.col("b.n").alias("nearest"), F.col("b.d").alias("distance")).checkpoint()
-        resolved.append(done)
-        if last:
-            break
-        pending = pending.join(done.select(*keys), keys, "left_anti").checkpoint()
-        if pending.isEmpty():
+        probes = pending.select(*keys, "_x", "_y", cx.alias("cx"), cy.alias("cy"))
+        closest = (_closest_part(F.col("parts"), F.col("_x"), F.col("_y")) if by_part
+                   else _closest(F.col("edges"), F.col("_x"), F.col("_y")))
+        found = probes.join(index, ["cx", "cy"], "left").select(*keys, "_x", "_y", closest.alias("b"))
+        ok = F.col("b.n").isNotNull() & (F.lit(last) | (F.col("b.d") < F.lit(size)))
+        labelled = found.withColumn("_ok", ok).checkpoint()
+        resolved.append(labelled.where("_ok").select(*keys, F.col("b.n").alias("nearest"),
+                                                     F.col("b.d").alias("distance")))
+        pending = labelled.where(~F.col("_ok")).select(*keys, "_x", "_y")
+        if last or pending.isEmpty():
             break
     out = resolved[0]
     for part in resolved[1:]:
