@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CONTAINER = "OBJECT|ARRAY"
@@ -58,3 +58,12 @@ def canonical_json(text: Column) -> Column:
     map to the same canonical text.
     """
     return F.to_json(F.try_parse_json(text))
+
+
+def where_json(df: DataFrame, text_col: str, name: str, value: str) -> DataFrame:
+    """Rows whose JSON text column has ``value`` at top-level field ``name``.
+
+    Exact, case-sensitive text equality on the scalar (see :func:`json_scalar`);
+    the value is bound as a literal, never spliced into SQL text.
+    """
+    return df.where(json_scalar(F.try_parse_json(F.col(text_col)), name) == F.lit(value))

@@ -43,18 +43,35 @@ def threshold_alerts(messages: DataFrame, threshold: int = ALERT_THRESHOLD) -> D
     offset. It is chosen with ``min_by``, which Spark combines inside each task
     before the shuffle, so a key repeated many times never lands whole in one task.
     """
-    qualifying = over_threshold(decode_aggregates(messages), threshold=threshold)
-    order = F.struct("ingest_timestamp", "ratings_per_minute", "partition", "offset")
-    row = F.struct("window_end", "ratings_per_minute", "ingest_timestamp", "window_start_ts")
-    first = (qualifying.groupBy("city", "window_start")
-                       .agg(F.min_by(row, order).alias("a"))
-                       .select("city", "window_start", "a.*"))
+    qualifying = over_threshold(decode_aggregates(messages), threshold=threshold).select(
+        "city", "window_start", "window_end", "ratings_per_minute", "ingest_timestamp", "window_start_ts",
+        "partition", "offset")
+    first = first_per_key(qualifying, ["city", "window_start"], "ingest_timestamp",
+                          order_by=["ratings_per_minute", "partition", "offset"])
     key, value = alert_record(F.col("window_start"), F.col("window_end"), F.col("city"),
                               F.col("ratings_per_minute"), F.col("window_start_ts"))
     return first.select("city", "window_start", "window_end", "ratings_per_minute",
                         F.col("ingest_timestamp").alias("alert_time"), key.alias("key"), value.alias("value"))
 
 
+def first_per_key(df: DataFrame, keys: list[str], time_col: str, watermark: str | None = None,
+                  order_by: list[str] | None = None) -> DataFrame:
+    """The first row per key.
+
+    On a stream: ``dropDuplicatesWithinWatermark`` on ``keys`` with a watermark on
+    ``time_col``, so state expires and a key may reappear after the watermark has
+    passed its first row's time plus the delay; which row of one micro-batch wins
+    is not fixed. On a table: the row smallest by ``time_col`` then ``order_by``,
+    chosen with a combinable ``min_by`` (no expiry).
+    """
+    if df.isStreaming:
+        return df.withWatermark(time_col, watermark or "10 minutes").dropDuplicatesWithinWatermark(keys)
+    order = F.struct(time_col, *(order_by or []))
+    others = [c for c in df.columns if c not in keys]
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
+    return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
+
+
 def alerts_with_final_counts(messages: DataFrame) -> DataFrame:
     """Each alert next to the largest count its window reached (replays included)."""
     alerts = threshold_alerts(messages)

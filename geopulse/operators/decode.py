@@ -36,7 +36,10 @@ def decode_ratings(raw: DataFrame, fields: list[str] | None = None,
     """
     wanted = fields or RATING_FIELDS
     schema = RATING_SCHEMA if fields is None else ", ".join(f"{f} string" for f in wanted)
-    keep = [c for c in ("partition", "offset") if c in raw.columns] + list(extra or [])
+    # The message position is carried only by the full decode: the generator below
+    # stops column pruning, so narrow decodes must not drag unused columns along.
+    position = [c for c in ("partition", "offset") if c in raw.columns] if fields is None else []
+    keep = position + list(extra or [])
     parsed = raw.select(*keep, F.col(time_col).alias("ingest_timestamp"), as_text("value").alias("_text"))
     parsed = parsed.withColumn("payload", F.from_json("_text", schema))
 

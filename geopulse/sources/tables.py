@@ -52,3 +52,12 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
         return reader.parquet(path)
     # A single-file table: watch its folder for files of that name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Read a landed changelog table (key, value, partition, offset, timestamp, ...).
+
+    Written by the landing stage partitioned by ``date``, so filters on ``date`` or
+    ``timestamp`` prune whole day folders.
+    """
+    return spark.read.parquet(path)
