@@ -28,44 +28,44 @@ from geopulse.operators.regions import region_edges
 BASE_CELL = 0.05
 # From this cell size on, cells list whole polygon parts (bounding box and edges)
 # instead of single edges, and parts are pruned by their box distance.
-PART_LEVEL = 1.0
+PART_LEVEL = 0.5
 # Cell size ratio between consecutive levels.
 GROWTH = 4
 BROADCAST_LIMIT = 256 * 1024 * 1024
 EDGE_BYTES = 64
 
 
-def segment_distance(px: Column, py: Column, e: Column) -> Column:
-    """Euclidean distance from (px, py) to the segment ``e`` = (x1, y1, x2, y2)."""
+def segment_distance2(px: Column, py: Column, e: Column) -> Column:
+    """Squared Euclidean distance from (px, py) to the segment ``e`` = (x1, y1, x2, y2)."""
     dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
     length2 = dx * dx + dy * dy
     t = F.when(length2 > 0, ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / length2).otherwise(F.lit(0.0))
     t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
     qx, qy = e["x1"] + t * dx, e["y1"] + t * dy
-    return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
+    return (px - qx) * (px - qx) + (py - qy) * (py - qy)
 
 
 def _closest(edges: Column, px: Column, py: Column) -> Column:
-    """The (d, p, n) = (distance, priority, name) of the closest edge in an array.
+    """The (d, p, n) = (squared distance, priority, name) of the closest edge in an array.
 
     Each edge's distance is computed once; the smallest struct is the closest edge,
     ties going to the lower priority by the struct's field order.
     """
-    return F.array_min(F.transform(edges, lambda e: F.struct(segment_distance(px, py, e).alias("d"),
+    return F.array_min(F.transform(edges, lambda e: F.struct(segment_distance2(px, py, e).alias("d"),
                                                              e["priority"].alias("p"), e["name"].alias("n"))))
 
 
-def _box_distance(px: Column, py: Column, part: Column) -> Column:
+def _box_distance2(px: Column, py: Column, part: Column) -> Column:
     dx = F.greatest(part["min_x"] - px, F.lit(0.0), px - part["max_x"])
     dy = F.greatest(part["min_y"] - py, F.lit(0.0), py - part["max_y"])
-    return F.sqrt(dx * dx + dy * dy)
+    return dx * dx + dy * dy
 
 
 def _closest_part(parts: Column, px: Column, py: Column) -> Column:
     """Closest edge over polygon parts, nearest boxes first; a part whose box is
     farther than the best distance so far cannot hold a closer edge and is skipped."""
     start = F.struct(F.lit(float("inf")).alias("d"), F.lit(2**31 - 1).alias("p"), F.lit(None).cast("string").alias("n"))
-    ranked = F.array_sort(F.transform(parts, lambda part: F.struct(_box_distance(px, py, part).alias("lb"),
+    ranked = F.array_sort(F.transform(parts, lambda part: F.struct(_box_distance2(px, py, part).alias("lb"),
                                                                    part["edges"].alias("edges"))))
 
     def step(acc, part):
@@ -128,7 +128,7 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
     for level, size in enumerate(sizes):
         last = level == len(sizes) - 1
         by_part = size >= PART_LEVEL
-        index = _part_index(edges, size) if by_part else _edge_index(edges, size)
+        index = (_part_index(edges, size) if by_part else _edge_index(edges, size)).cache()
         sizes_col = (F.aggregate("parts", F.lit(0), lambda a, p: a + F.size(p["edges"])) if by_part
                      else F.size("edges"))
         entries = index.select(F.sum(sizes_col)).first()[0] or 0
@@ -144,10 +144,11 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
         closest = (_closest_part(F.col("parts"), F.col("_x"), F.col("_y")) if by_part
                    else _closest(F.col("edges"), F.col("_x"), F.col("_y")))
         found = probes.join(index, ["cx", "cy"], "left").select(*keys, "_x", "_y", closest.alias("b"))
-        ok = F.col("b.n").isNotNull() & (F.lit(last) | (F.col("b.d") < F.lit(size)))
+        ok = F.col("b.n").isNotNull() & (F.lit(last) | (F.sqrt("b.d") < F.lit(size)))
         labelled = found.withColumn("_ok", ok).checkpoint()
+        index.unpersist()
         resolved.append(labelled.where("_ok").select(*keys, F.col("b.n").alias("nearest"),
-                                                     F.col("b.d").alias("distance")))
+                                                     F.sqrt("b.d").alias("distance")))
         pending = labelled.where(~F.col("_ok")).select(*keys, "_x", "_y")
         if last or pending.isEmpty():
             break

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.operators.regions import open_ring, region_parts, ring_edges
@@ -97,6 +97,29 @@ def build_region_index(regions: DataFrame, band_height: float = BAND_HEIGHT,
     return RegionIndex(cells, band_height, column_width, est <= broadcast_limit, est)
 
 
+_INDEXES: dict = {}
+
+
+def region_index_for(spark: SparkSession, path: str, refresh: bool = False, **options) -> RegionIndex:
+    """The band index of the boundary table stored at ``path``, built once per Spark
+    application and reused while the table consists of the same files.
+
+    Every job and every micro-batch that tags points against the same boundaries
+    shares one cached index instead of parsing the boundaries again. A table
+    rewritten by Spark gets new file names and is indexed again; pass
+    ``refresh=True`` after replacing a file in place.
+    """
+    regions = spark.read.parquet(path)
+    version = tuple(sorted(regions.inputFiles()))
+    key = (spark.sparkContext.applicationId, path, version, tuple(sorted(options.items())))
+    index = None if refresh else _INDEXES.get(key)
+    if index is None:
+        for old in [k for k in _INDEXES if k[:2] == key[:2]]:
+            _INDEXES.pop(old).cells.unpersist()
+        index = _INDEXES[key] = build_region_index(regions, **options)
+    return index
+
+
 def covers(edges: Column, x: Column, y: Column) -> Column:
     """Planar point-in-polygon test over a polygon's edges, boundary included.
 

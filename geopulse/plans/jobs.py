@@ -17,7 +17,7 @@ from geopulse.operators import alerts, analytics, counts, feed, geo_reports, qua
 from geopulse.operators import regions as region_ops
 from geopulse.operators.decode import (aggregate_message_reasons, decode_aggregates, decode_ratings,
                                        raw_message_reasons)
-from geopulse.sources.tables import read_table
+from geopulse.sources.tables import read_table, table_path
 
 # Moments used by the point-in-time reports when no other is given.
 FRESHNESS_AS_OF = dt.datetime(2024, 3, 15)
@@ -56,8 +56,7 @@ def decode_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _region_index(spark: SparkSession, folder: str) -> spatial.RegionIndex:
-    (regions,) = _tables(spark, folder, "regions")
-    return spatial.build_region_index(regions)
+    return spatial.region_index_for(spark, table_path(folder, "regions"))
 
 
 def load_regions_job(spark: SparkSession, folder: str) -> DataFrame:
