@@ -295,6 +295,16 @@ def distinct_movie_sketches(raw: DataFrame, lg_config_k: int = 12) -> DataFrame:
                .agg(F.hll_sketch_agg("movieId", lg_config_k).alias("sketch")))
 
 
+def weekly_distinct_movies(raw: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct movies per city and week (from Monday), merged from the
+    daily HLL sketches: days combine into weeks without rereading any message."""
+    daily = distinct_movie_sketches(raw, lg_config_k)
+    weekly = (daily.groupBy("city", F.to_date(F.date_trunc("week", "date")).alias("week_start"))
+                   .agg(F.hll_union_agg("sketch").alias("sketch"), F.count(F.lit(1)).alias("days")))
+    return weekly.select("city", "week_start", "days",
+                         F.hll_sketch_estimate("sketch").alias("approx_distinct_movies"))
+
+
 def approx_rating_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of valid ratings per city.
 

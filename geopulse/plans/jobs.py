@@ -363,6 +363,11 @@ def approx_distinct_movies_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_movies(_raw(spark, folder))
 
 
+def weekly_distinct_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct movies per city and week, merged from daily sketches."""
+    return analytics.weekly_distinct_movies(_raw(spark, folder))
+
+
 def approx_rating_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate rating percentiles per city."""
     return analytics.approx_rating_quantiles(_raw(spark, folder))
@@ -386,6 +391,11 @@ def grid_heatmap_job(spark: SparkSession, folder: str) -> DataFrame:
     return geo_reports.grid_heatmap(_raw(spark, folder))
 
 
+def unknown_coverage_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid cells where untagged messages concentrate."""
+    return geo_reports.unknown_coverage_cells(_raw(spark, folder))
+
+
 def activity_hotspot_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     """Dense grid cells grouped into connected hotspots."""
     return geo_reports.activity_hotspot_clusters(_raw(spark, folder))

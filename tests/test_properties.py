@@ -112,3 +112,15 @@ def test_connected_components_match_union_find(spark):
     edges = spark.createDataFrame(pairs, "src int, dst int")
     got = {r.id: r.component for r in graph.connected_components(verts, edges).collect()}
     assert got == want
+
+
+def test_weekly_sketches_merge_the_days(spark, sf001):
+    raw = read_table(spark, sf001, "raw_messages")
+    weekly = analytics.weekly_distinct_movies(raw).collect()
+    dec = analytics.decode_ratings(raw, fields=["movieId", "city"])
+    exact = {(r.city, r.w): r.n for r in dec.groupBy(
+        "city", F.to_date(F.date_trunc("week", "ingest_timestamp")).alias("w")).agg(
+        F.count_distinct("movieId").alias("n")).collect()}
+    for r in weekly:
+        true = exact[(r.city, r.week_start)]
+        assert abs(r.approx_distinct_movies - true) <= max(2, 0.2 * true)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from geopulse.operators import feed, regions as region_ops, spatial
@@ -222,3 +225,37 @@ def test_nearest_region_far_points(spark):
     assert got[2] == ("Holed", 4.0)        # centre of the hole: 4 from the hole's edges
     assert got[3][0] == "Tri"
     assert got[1][0] is not None and got[1][1] > 500
+
+
+def _star(cx, cy, radii, start=0.0):
+    n = len(radii)
+    pts = []
+    for i, r in enumerate(radii):
+        a = start + 2 * math.pi * i / n
+        pts.append([round(cx + r * math.cos(a), 6), round(cy + r * math.sin(a), 6)])
+    return pts + [pts[0]]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.floats(-2, 2), st.floats(-2, 2),
+                          st.lists(st.floats(0.4, 1.5), min_size=3, max_size=12), st.booleans(), st.booleans()),
+                min_size=1, max_size=5),
+       st.lists(st.tuples(st.floats(-4, 4), st.floats(-4, 4)), min_size=1, max_size=60))
+def test_random_polygons_match_brute_force(spark, shapes, points):
+    rows = []
+    for i, (cx, cy, radii, hole, multi) in enumerate(shapes):
+        rings = [_star(cx, cy, radii)]
+        if hole:
+            rings.append(_star(cx, cy, [0.2] * 5, 0.3))
+        geo = {"type": "Polygon", "coordinates": rings}
+        if multi:
+            geo = {"type": "MultiPolygon", "coordinates": [rings, [_star(cx + 1, cy - 1, radii[:3])]]}
+        rows.append((f"r{i}", i, json.dumps(geo)))
+    regions = spark.createDataFrame(rows, "name string, priority int, geojson string")
+    vertices = [tuple(p) for _, _, g in rows for p in json.loads(g)["coordinates"][0][:2]
+                if isinstance(p[0], float)]
+    pts = [(j, float(x), float(y)) for j, (x, y) in enumerate(points + vertices)]
+    df = spark.createDataFrame(pts, "id int, longitude double, latitude double")
+    got = {r.id: r.city for r in spatial.tag_regions(df, spatial.build_region_index(regions)).collect()}
+    tag = _brute_force_tagger(rows)
+    assert got == {j: tag(x, y) for j, x, y in pts}
