@@ -18,12 +18,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job relies on. AQE re-plans joins and coalesces shuffle partitions at
-# run time and splits skewed join partitions.
+# run time and splits skewed join partitions. Streaming state (open windows,
+# deduplication keys) lives in RocksDB, off the JVM heap and spilled to local disk,
+# with changelog checkpointing so each micro-batch uploads only its changes. The
+# provider is fixed by a query's checkpoint when it first starts.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
