@@ -59,8 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set up on first use when the session has none."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # Only where the session names no shared folder (local runs and tests).
         root = tempfile.mkdtemp(prefix="geopulse-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
