@@ -11,7 +11,6 @@ read from the session; :func:`work_dir` only creates a fallback when it is unset
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,9 +66,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    """A fresh folder name for one run of ``job`` under the shared checkpoint folder;
+    Spark's writers create it on first use."""
     run = run_id or uuid.uuid4().hex[:12]
-    path = f"{checkpoint_root(spark)}/geopulse/{job}/{run}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/geopulse/{job}/{run}"
