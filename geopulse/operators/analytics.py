@@ -221,13 +221,15 @@ def cumulative_daily_counts(raw: DataFrame) -> DataFrame:
 
 
 def sessionize(events: DataFrame, key: str, time_col: str, gap_seconds: int,
-               chunk_seconds: int = 3600) -> DataFrame:
+               chunk_seconds: int = 60) -> DataFrame:
     """Session windows per key: runs of events whose gaps are under ``gap_seconds``.
 
     Exact, and parallel even when one key holds most events: time is cut into
-    chunks of ``chunk_seconds``; sessions are found inside each (key, chunk) in
-    parallel, and a small per-chunk summary stitches sessions that continue across
-    chunk boundaries (also across several chunks). Returns ``key, session_start,
+    chunks of ``chunk_seconds`` (a minute by default, so even a key with a third of
+    all events sorts at most one minute of them in a task); sessions are found
+    inside each (key, chunk) in parallel, and a per-chunk summary, one row per
+    (key, chunk), stitches sessions that continue across chunk boundaries (also
+    across many chunks). Returns ``key, session_start,
     last_event, events``.
     """
     gap_us = gap_seconds * 1_000_000
