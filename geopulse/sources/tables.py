@@ -28,11 +28,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the task slots when it has fewer partitions than slots."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    """Round-robin ``df`` over the task slots when it has fewer partitions than slots.
+
+    Sessions that expose no partition count (Spark Connect) read the table as is.
+    """
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
