@@ -111,7 +111,10 @@ def spread(regions: DataFrame) -> DataFrame:
     A boundary table is small in rows but heavy per row (thousands of vertices), so
     it is parsed by many tasks instead of the one its single file would give.
     """
-    slots = regions.sparkSession.sparkContext.defaultParallelism
+    try:
+        slots = regions.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return regions
     return regions.repartition(max(slots, 1))
 
 
