@@ -259,3 +259,87 @@ def test_random_polygons_match_brute_force(spark, shapes, points):
     got = {r.id: r.city for r in spatial.tag_regions(df, spatial.build_region_index(regions)).collect()}
     tag = _brute_force_tagger(rows)
     assert got == {j: tag(x, y) for j, x, y in pts}
+
+
+def _python_region_figures(text):
+    """(n_polygons, n_rings, n_vertices, box, area, centroid) of usable GeoJSON, else None."""
+    try:
+        geo = json.loads(text) if text else None
+    except ValueError:
+        return None
+    if not isinstance(geo, dict) or geo.get("type") not in ("Polygon", "MultiPolygon"):
+        return None
+    polys = [geo["coordinates"]] if geo["type"] == "Polygon" else geo["coordinates"]
+    rings = [r for p in polys for r in p]
+    if not any(len(r) >= 3 for r in rings):
+        return None
+    open_rings = [r[:-1] if len(r) > 1 and r[0][:2] == r[-1][:2] else r for r in rings]
+    xs = [p[0] for r in rings for p in r]
+    ys = [p[1] for r in rings for p in r]
+    area = mx = my = 0.0
+    for poly in polys:
+        for i, ring in enumerate(r for r in poly if len(r) >= 3):
+            pts = ring[:-1] if ring[0][:2] == ring[-1][:2] else ring
+            a = cx = cy = 0.0
+            for j in range(len(pts)):
+                x1, y1 = pts[j][:2]
+                x2, y2 = pts[(j + 1) % len(pts)][:2]
+                c = x1 * y2 - x2 * y1
+                a += c / 2
+                cx += (x1 + x2) * c / 6
+                cy += (y1 + y2) * c / 6
+            sign = (1 if i == 0 else -1) * (1 if a > 0 else -1 if a < 0 else 0)
+            area += abs(a) * (1 if i == 0 else -1)
+            mx += cx * sign
+            my += cy * sign
+    return (len(polys) if geo["type"] == "MultiPolygon" else 1, len(rings), sum(len(r) for r in open_rings),
+            (min(xs), min(ys), max(xs), max(ys)), area, (mx / area, my / area) if area else (None, None))
+
+
+def test_region_figures_match_python(spark, sf0001):
+    regions = read_table(spark, sf0001, "regions")
+    want = {r.name: _python_region_figures(r.geojson) for r in regions.collect()}
+    loaded = {r.name: r for r in region_ops.load_regions(regions).collect()}
+    areas = {r.name: r for r in region_ops.region_areas(regions).collect()}
+    assert set(loaded) == {n for n, f in want.items() if f is not None} == set(areas)
+    for name, row in loaded.items():
+        n_poly, n_rings, n_vert, box, area, centroid = want[name]
+        assert (row.n_polygons, row.n_rings, row.n_vertices) == (n_poly, n_rings, n_vert), name
+        assert (row.min_lon, row.min_lat, row.max_lon, row.max_lat) == box, name
+        assert math.isclose(areas[name].area, area, rel_tol=1e-9, abs_tol=1e-12), name
+        assert math.isclose(areas[name].centroid_lon, centroid[0], rel_tol=1e-9), name
+        assert math.isclose(areas[name].centroid_lat, centroid[1], rel_tol=1e-9), name
+
+
+def test_box_overlaps_and_groups_match_all_pairs(spark, sf0001):
+    from geopulse.operators import geo_reports
+
+    regions = read_table(spark, sf0001, "regions")
+    boxes = {r.name: r for r in region_ops.load_regions(regions).collect()}
+    want = {}
+    for a in boxes.values():
+        for b in boxes.values():
+            if a.priority < b.priority:
+                w = min(a.max_lon, b.max_lon) - max(a.min_lon, b.min_lon)
+                h = min(a.max_lat, b.max_lat) - max(a.min_lat, b.min_lat)
+                if w >= 0 and h >= 0:
+                    want[(a.priority, b.priority)] = w * h
+    got = {(r.priority_a, r.priority_b): r.overlap_area for r in geo_reports.region_bbox_overlaps(regions).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], abs_tol=1e-12) for k in want)
+    parent = {b.priority: b.priority for b in boxes.values()}
+
+    def find(p):
+        while parent[p] != p:
+            p = parent[p]
+        return p
+
+    for a, b in want:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    groups = {r.priority: (r.group_priority, r.group_size)
+              for r in geo_reports.overlapping_region_groups(regions).collect()}
+    sizes = {}
+    for p in parent:
+        sizes[find(p)] = sizes.get(find(p), 0) + 1
+    assert groups == {p: (find(p), sizes[find(p)]) for p in parent}
