@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from geopulse.operators.regions import open_ring, region_parts, ring_edges
 from geopulse.schemas import UNKNOWN
 
-BAND_HEIGHT = 0.01
+BAND_HEIGHT = 0.005
 COLUMN_WIDTH = 0.5
 BROADCAST_LIMIT = 256 * 1024 * 1024
 # Approximate bytes held per edge and per candidate entry in the index.
