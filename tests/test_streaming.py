@@ -228,3 +228,34 @@ def test_restart_on_same_checkpoint_publishes_nothing_twice(spark):
     stages.count_stage(stream, transport, os.path.join(folder, "checkpoint2"), topic="out2",
                        trigger=NOW).awaitTermination()
     assert read_topic(spark, transport, "out2", stream=False).count() == 1
+
+
+def test_concurrent_pipeline_reaches_the_same_counts(spark, sf0001):
+    import time
+
+    from geopulse.operators import spatial as spatial_ops
+    from geopulse.sources.tables import read_table_stream
+
+    root = tempfile.mkdtemp(prefix="geopulse-pipeline-")
+    transport = FileTransport(os.path.join(root, "topics"))
+    index = spatial_ops.build_region_index(read_table(spark, sf0001, "regions"))
+    polls = read_table_stream(spark, sf0001, "feed_polls")
+    queries = stages.run_pipeline(polls, index, transport, root, trigger={"processingTime": "1 second"},
+                                  landing_trigger={"processingTime": "1 second"})
+    try:
+        want = jobs.enrich_feed_job(spark, sf0001).count()
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            for q in queries:
+                assert q.exception() is None, q.exception()
+            landed = os.path.join(root, "landed")
+            if os.path.exists(landed) and any(n.startswith("date=") for n in os.listdir(landed)):
+                counts = stream_jobs.last_published_counts(read_topic(spark, transport, "aggregates", stream=False))
+                if counts.agg(F.sum("ratings_per_minute")).first()[0] == want:
+                    break
+            time.sleep(2)
+        total = stream_jobs.last_published_counts(read_topic(spark, transport, "aggregates", stream=False))
+        assert total.agg(F.sum("ratings_per_minute")).first()[0] == want
+    finally:
+        for q in queries:
+            q.stop()
