@@ -78,6 +78,11 @@ def window_key(city: Column, window_start: Column) -> Column:
     return F.concat_ws("|", city, F.date_format(window_start, KEY_TIME_FORMAT))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is valid JSON whose top level is an object."""
+    return F.coalesce(text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull(), F.lit(False))
+
+
 def coordinate_ok(lon_text: Column, lat_text: Column) -> Column:
     lon, lat = decimal_value(lon_text), decimal_value(lat_text)
     return F.coalesce(in_lon_range(lon) & in_lat_range(lat), F.lit(False))
@@ -91,21 +96,17 @@ def raw_message_reasons(raw: DataFrame) -> DataFrame:
     range), ``rating`` (not a half-star text) and ``datetime`` (not a real
     'yyyy-MM-dd HH:mm:ss' time).
     """
-    is_obj = F.coalesce(F.schema_of_variant(F.try_parse_json(as_text("value"))).startswith("OBJECT"), F.lit(False))
-    df = decode_ratings(raw.withColumn("_obj", is_obj).withColumn("_ts", F.col("timestamp"))
-                           .withColumn("_value", F.col("value")), extra=["_obj", "_ts", "_value"])
-
-    def p(name: str) -> Column:
-        return F.col(name)
-
+    marked = (raw.withColumn("_obj", is_json_object(as_text("value")))
+                 .withColumn("_ts", F.col("timestamp")).withColumn("_value", F.col("value")))
+    df = decode_ratings(marked, extra=["_obj", "_ts", "_value"])
     obj = F.col("_obj")
     reasons = sorted_reasons(
         ("null_value", F.col("_value").isNull()),
         ("not_object", F.col("_value").isNotNull() & ~obj),
-        ("no_city", obj & p("city").isNull()),
-        ("coordinates", obj & ~coordinate_ok(p("longitude"), p("latitude"))),
-        ("rating", obj & ~valid_rating(p("rating"))),
-        ("datetime", obj & ~valid_datetime(p("datetime"))),
+        ("no_city", obj & F.col("city").isNull()),
+        ("coordinates", obj & ~coordinate_ok(F.col("longitude"), F.col("latitude"))),
+        ("rating", obj & ~valid_rating(F.col("rating"))),
+        ("datetime", obj & ~valid_datetime(F.col("datetime"))),
     )
     return computed_once(df.select("partition", "offset", F.col("_ts").alias("timestamp"),
                                    F.col("_value").alias("value"), reasons.alias("reasons")))
@@ -119,10 +120,8 @@ def aggregate_message_reasons(messages: DataFrame) -> DataFrame:
     minute later) and ``key_mismatch`` (key differs from the one the value implies,
     which catches keys written in a local zone).
     """
-    text = as_text("value")
-    is_obj = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
-    dec = decode_aggregates(messages.withColumn("_obj", is_obj).withColumn("_value", F.col("value")),
-                            extra=["_obj", "_value"])
+    dec = decode_aggregates(messages.withColumn("_obj", is_json_object(as_text("value")))
+                                    .withColumn("_value", F.col("value")), extra=["_obj", "_value"])
     obj = F.col("_obj")
     end_ts = iso_time(F.col("window_end"))
     start_ts = F.col("window_start_ts")
