@@ -56,3 +56,13 @@ def test_retention_keeps_days_inside_the_period(spark):
                                "timestamp timestamp")
     kept = [r.date for r in retain(df, dt.datetime(2024, 3, 15)).collect()]
     assert kept == [dt.date(2024, 2, 15)]
+
+
+def test_latest_summary_of_empty_table(spark):
+    from geopulse.operators.serving import latest_for_city, latest_summary
+
+    empty = spark.createDataFrame([], "key string, value string, partition int, offset bigint, "
+                                      "timestamp timestamp, synced_at timestamp")
+    rows = latest_summary(empty).collect()
+    assert len(rows) == 1 and rows[0].cities == [] and rows[0]["count"] == 0
+    assert latest_for_city(empty, "Vienna").count() == 0
