@@ -15,7 +15,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("name")
     run.add_argument("folder")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
-    run.add_argument("--out", help="write the result as Parquet to this path")
+    run.add_argument("--out", help="write the result as Parquet to this new path")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     df = JOBS[args.name](spark, args.folder)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     if args.show:
         df.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,26 +47,57 @@ def merge_window_counts(existing: DataFrame | None, messages: DataFrame) -> Data
     return changes.where(~F.col("deleted")).select(*WINDOW_COUNT_COLUMNS)
 
 
+def table_versions(spark: SparkSession, path: str) -> list[int]:
+    """The version numbers stored under a versioned table root (``<path>/version=<n>``)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files for m in [re.search(r"/version=(\d+)/", f)] if m})
+
+
 def upsert_window_counts(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
-    """Merge changelog messages into the keyed table stored at ``path`` (created if absent).
+    """Merge changelog messages into the keyed table stored at ``path``.
 
-    The merged table is checkpointed to the shared checkpoint folder before it
-    replaces the stored one, so the rewrite never reads the files it overwrites.
+    The table is versioned: the newest ``version=<n>`` folder is the current table,
+    and each merge writes the next version, so nothing stored is rewritten or
+    deleted and a reader never sees a half-written table. The merged rows are
+    checkpointed to the shared checkpoint folder first, which cuts the lineage to
+    the version they were read from. Returns the new version.
     """
     checkpoint_root(spark)
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
+    versions = table_versions(spark, path)
+    existing = spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
     merged = merge_window_counts(existing, messages).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    target = f"{path}/version={versions[-1] + 1 if versions else 0}"
+    merged.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def replace_date_partitions(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Overwrite only the date partitions present in ``df``; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(path))
+    """Store the date partitions present in ``df`` as a new version of the table at
+    ``path``; days not in ``df`` keep the version they had. Nothing is overwritten:
+    :func:`read_date_partitions` takes each day from its newest version."""
+    versions = table_versions(df.sparkSession, path)
+    df.write.partitionBy(partition_col).parquet(f"{path}/version={versions[-1] + 1 if versions else 0}")
+
+
+def read_date_partitions(spark: SparkSession, path: str, partition_col: str = "date") -> DataFrame:
+    """The current rows of a table written by :func:`replace_date_partitions`.
+
+    The newest version of each day is found from the file listing (one entry per
+    stored day and version), so only the chosen folders are read.
+    """
+    table = spark.read.parquet(path)
+    latest: dict[str, int] = {}
+    for f in table.inputFiles():
+        m = re.search(r"/version=(\d+)/" + re.escape(partition_col) + r"=([^/]+)/", f)
+        if m:
+            latest[m.group(2)] = max(latest.get(m.group(2), -1), int(m.group(1)))
+    keep = F.lit(False)
+    for day, version in latest.items():
+        keep = keep | ((F.col(partition_col) == F.lit(day).cast("date")) & (F.col("version") == F.lit(version)))
+    return table.where(keep).drop("version")
 
 
 def drop_expired_partitions(spark: SparkSession, table: str, as_of: dt.datetime,
@@ -73,8 +106,13 @@ def drop_expired_partitions(spark: SparkSession, table: str, as_of: dt.datetime,
 
     The partition list comes from the catalog (one row per day), never from the
     data, and each expired day is removed with ``ALTER TABLE ... DROP PARTITION``.
-    Returns the dropped dates.
+    Only external tables are accepted, where dropping a partition changes the
+    catalog and leaves the files to the storage's own expiry. Returns the dropped
+    dates.
     """
+    table_type = spark.catalog.getTable(table).tableType
+    if table_type != "EXTERNAL":
+        raise ValueError(f"{table} is a {table_type} table; retention drops partitions of external tables only")
     first_kept = first_kept_date(as_of, days).isoformat()
     dropped = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():

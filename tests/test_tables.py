@@ -25,14 +25,14 @@ def test_backfill_replaces_only_days_in_range(spark, sf001):
     old = spark.createDataFrame([("X", dt.datetime(2024, 2, 1, 0, 0), 7, dt.date(2024, 2, 1)),
                                  ("X", dt.datetime(2024, 2, 11, 0, 0), 999, dt.date(2024, 2, 11))],
                                 "city string, window_start timestamp, ratings_per_minute bigint, date date")
-    old.write.partitionBy("date").parquet(path)
+    maintenance.replace_date_partitions(old, path)
     rows = backfill_window_counts(read_table(spark, sf001, "raw_messages"), dt.date(2024, 2, 10), dt.date(2024, 2, 12))
     maintenance.replace_date_partitions(rows, path)
-    first = spark.read.parquet(path).collect()
+    first = maintenance.read_date_partitions(spark, path).collect()
     maintenance.replace_date_partitions(rows, path)
-    again = spark.read.parquet(path).collect()
+    again = maintenance.read_date_partitions(spark, path).collect()
     assert sorted(map(repr, first)) == sorted(map(repr, again))
-    table = spark.read.parquet(path)
+    table = maintenance.read_date_partitions(spark, path)
     assert table.where(F.col("date") == dt.date(2024, 2, 1)).count() == 1
     assert table.where(F.col("ratings_per_minute") == 999).count() == 0
     assert table.where(F.col("date").between(dt.date(2024, 2, 10), dt.date(2024, 2, 12))).count() == rows.count()
@@ -96,6 +96,13 @@ def test_retention_drops_expired_days_from_the_table(spark):
     df = spark.createDataFrame(rows, "key string, value string, partition int, offset bigint, timestamp timestamp, "
                                      "synced_at timestamp").withColumn("date", F.to_date("timestamp"))
     df.write.partitionBy("date").option("path", path).saveAsTable("retention_check")
+    spark.sql("CREATE TABLE managed_check (x int, date date) USING parquet PARTITIONED BY (date)")
+    try:
+        maintenance.drop_expired_partitions(spark, "managed_check", dt.datetime(2024, 3, 15))
+        raise AssertionError("a managed table must be refused")
+    except ValueError:
+        pass
+    spark.sql("DROP TABLE managed_check")
     dropped = maintenance.drop_expired_partitions(spark, "retention_check", dt.datetime(2024, 3, 15))
     kept = [r.date for r in spark.table("retention_check").select("date").distinct().collect()]
     assert dropped and all(d < "2024-02-15" for d in dropped)
