@@ -259,3 +259,10 @@ def test_concurrent_pipeline_reaches_the_same_counts(spark, sf0001):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_stream_alerts_on_dirty_copy(spark, odd):
+    streamed = stream_jobs.stream_threshold_alerts_job(spark, odd).collect()
+    batch = jobs.threshold_alerts_job(spark, odd).collect()
+    assert sorted((r.city, r.window_start) for r in streamed) == sorted((r.city, r.window_start) for r in batch)
+    assert len(streamed) == len({(r.city, r.window_start) for r in streamed})
