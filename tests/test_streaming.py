@@ -266,3 +266,7 @@ def test_stream_alerts_on_dirty_copy(spark, odd):
     batch = jobs.threshold_alerts_job(spark, odd).collect()
     assert sorted((r.city, r.window_start) for r in streamed) == sorted((r.city, r.window_start) for r in batch)
     assert len(streamed) == len({(r.city, r.window_start) for r in streamed})
+
+
+def test_stream_enrich_on_dirty_copy(spark, odd):
+    _same(stream_jobs.stream_enrich_feed_job(spark, odd), jobs.enrich_feed_job(spark, odd))
