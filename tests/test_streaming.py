@@ -270,3 +270,16 @@ def test_stream_alerts_on_dirty_copy(spark, odd):
 
 def test_stream_enrich_on_dirty_copy(spark, odd):
     _same(stream_jobs.stream_enrich_feed_job(spark, odd), jobs.enrich_feed_job(spark, odd))
+
+
+def test_hourly_table_restart_writes_no_hour_twice(spark, sf0001):
+    from geopulse.sources.tables import read_table_stream
+
+    root = tempfile.mkdtemp(prefix="geopulse-hourly-")
+    for _ in range(2):
+        raw = read_table_stream(spark, sf0001, "raw_messages")
+        stages.hourly_counts_stage(raw, os.path.join(root, "hourly"), os.path.join(root, "checkpoint"),
+                                   trigger=NOW).awaitTermination()
+    table = spark.read.parquet(os.path.join(root, "hourly"))
+    assert table.count() > 0
+    assert table.count() == table.select("city", "hour_start").distinct().count()
