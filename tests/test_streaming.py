@@ -283,3 +283,19 @@ def test_hourly_table_restart_writes_no_hour_twice(spark, sf0001):
     table = spark.read.parquet(os.path.join(root, "hourly"))
     assert table.count() > 0
     assert table.count() == table.select("city", "hour_start").distinct().count()
+
+
+def test_quarantine_restart_writes_nothing_twice(spark, sf0001):
+    from geopulse.sources.tables import read_table_stream
+
+    root = tempfile.mkdtemp(prefix="geopulse-quarantine-")
+    for _ in range(2):
+        raw = read_table_stream(spark, sf0001, "raw_messages")
+        stages.quarantine_stage(raw, os.path.join(root, "clean"), os.path.join(root, "quarantine"),
+                                os.path.join(root, "checkpoint"), trigger=NOW).awaitTermination()
+    clean = spark.read.parquet(os.path.join(root, "clean"))
+    bad = spark.read.parquet(os.path.join(root, "quarantine"))
+    total = read_table(spark, sf0001, "raw_messages").count()
+    assert clean.count() + bad.count() == total
+    both = clean.select("partition", "offset").intersect(bad.select("partition", "offset"))
+    assert both.count() == 0
