@@ -299,3 +299,18 @@ def test_quarantine_restart_writes_nothing_twice(spark, sf0001):
     assert clean.count() + bad.count() == total
     both = clean.select("partition", "offset").intersect(bad.select("partition", "offset"))
     assert both.count() == 0
+
+
+def test_enrich_restart_publishes_nothing_twice(spark, sf0001):
+    from geopulse.operators import spatial as spatial_ops
+    from geopulse.sources.tables import read_table_stream
+
+    root = tempfile.mkdtemp(prefix="geopulse-enrich-")
+    transport = FileTransport(os.path.join(root, "topics"))
+    index = spatial_ops.build_region_index(read_table(spark, sf0001, "regions"))
+    for _ in range(2):
+        polls = read_table_stream(spark, sf0001, "feed_polls")
+        stages.enrich_stage(polls, index, transport, os.path.join(root, "checkpoint"),
+                            trigger=NOW).awaitTermination()
+    published = read_topic(spark, transport, "raw", stream=False).count()
+    assert published == jobs.enrich_feed_job(spark, sf0001).count()
