@@ -1,12 +1,14 @@
 """Connected components of an undirected graph held in DataFrames.
 
-Labels start as each vertex's own id and repeatedly take the smallest label among
-a vertex and its neighbours, followed by a pointer-jumping step (a vertex adopts
-its label's label), so the number of rounds grows with the logarithm of the
-component diameter rather than the diameter. Every round is a pair of joins and a
-combinable ``min`` aggregate; the label table is checkpointed to the shared
-checkpoint folder each round, which bounds the lineage and lets a lost executor
-resume from the last round instead of the first.
+Two steps alternate until no link changes. The first ties the larger neighbours of each
+vertex to the smallest vertex of its neighbourhood, the second does the same with the
+smaller neighbours and the vertex itself. Both keep components whole, and the links end
+as one star per component around its smallest vertex; the number of rounds grows with
+the logarithm of the component size, also for long paths in any order. Each round is
+combinable ``min`` aggregates and joins on the vertex, so a vertex with very many
+neighbours is reduced before the shuffle and its join partition can be split. Links are
+checkpointed to the shared checkpoint folder each round, which bounds the lineage and
+lets a lost executor resume from the last round.
 """
 
 from __future__ import annotations
@@ -16,10 +18,25 @@ from pyspark.sql import functions as F
 
 from geopulse.config import checkpoint_root
 
-MAX_ROUNDS = 64
 
+def _tie_larger(links: DataFrame) -> DataFrame:
+    """Links run from a larger vertex ``src`` to a smaller one ``dst``, here and in the result."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return both.join(lowest, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def _tie_smaller(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("src").agg(F.min("dst").alias("low"))
+    tied = links.join(lowest, "src").where("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return tied.unionByName(lowest.select("src", F.col("low").alias("dst"))).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex; ``component`` is the smallest id in it.
 
     ``vertices`` has one column ``id`` (any orderable type, e.g. a struct);
@@ -27,19 +44,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     directions.
     """
     checkpoint_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (merged.alias("a").join(merged.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-                        .select(F.col("a.id").alias("id"),
-                                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                      .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+    links = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    state = _state(links)
+    while state[0]:
+        links = _tie_smaller(_tie_larger(links)).checkpoint()
+        before, state = state, _state(links)
+        if state == before:
             break
-    return labels.select("id", F.col("label").alias("component"))
+    return vertices.select("id").distinct().join(links.withColumnRenamed("src", "id"), "id", "left") \
+        .select("id", F.coalesce("dst", "id").alias("component"))
