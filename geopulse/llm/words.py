@@ -110,13 +110,14 @@ class Texts:
         return owner, np.arange(len(owner)) + width <= self.first[1:][owner]
 
 
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``limit`` bytes of text each, covering all rows."""
+def slices(column: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``limit`` bytes of text and at most ``rows`` rows each, covering all rows."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     row = 0
     while row < len(sizes):
         done = sizes[row - 1] if row else 0
         end = max(row + 1, int(np.searchsorted(sizes, done + limit, side="right")))
+        end = min(end, row + rows)
         yield row, end
         row = end
 
