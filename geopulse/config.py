@@ -58,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set up on first use when the session has none."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         # Only where the session names no shared folder (local runs and tests).
         root = tempfile.mkdtemp(prefix="geopulse-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:

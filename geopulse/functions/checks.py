@@ -77,5 +77,5 @@ def decimal_floor_scaled(text: Column, digits: int = 1) -> Column:
     int_part = F.substring_index(body, ".", 1)
     frac = F.when(has_point, F.substring_index(body, ".", -1)).otherwise(F.lit(""))
     head = F.concat(int_part, F.rpad(frac, digits, "0")).cast("long")
-    rest_nonzero = F.substring(frac, digits + 1, 1 << 20).rlike("[1-9]")
+    rest_nonzero = frac.rlike(f"^.{{{digits}}}.*[1-9]")
     return F.when(negative, -head - F.when(rest_nonzero, 1).otherwise(0)).otherwise(head)

@@ -124,3 +124,10 @@ def test_weekly_sketches_merge_the_days(spark, sf001):
     for r in weekly:
         true = exact[(r.city, r.week_start)]
         assert abs(r.approx_distinct_movies - true) <= max(2, 0.2 * true)
+
+
+def test_one_component_for_a_long_path_in_any_order(spark):
+    path = [0, *range(199, 0, -1)]
+    found = graph.connected_components(spark.createDataFrame([(k,) for k in path], "id long"),
+                                       spark.createDataFrame(list(zip(path, path[1:], strict=False)), "src long, dst long"))
+    assert {r.component for r in found.collect()} == {0}

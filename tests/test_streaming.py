@@ -314,3 +314,14 @@ def test_enrich_restart_publishes_nothing_twice(spark, sf0001):
                             trigger=NOW).awaitTermination()
     published = read_topic(spark, transport, "raw", stream=False).count()
     assert published == jobs.enrich_feed_job(spark, sf0001).count()
+
+
+def test_failed_batch_is_written_again_and_a_complete_one_is_kept(spark, tmp_path):
+    from geopulse.sources.topics import write_batch
+
+    folder = tmp_path / "batch=0"
+    folder.mkdir()  # what a failed write leaves behind
+    write_batch(spark.range(5), str(folder))
+    assert spark.read.parquet(str(folder)).count() == 5
+    write_batch(spark.range(5), str(folder))
+    assert spark.read.parquet(str(folder)).count() == 5
