@@ -1,7 +1,7 @@
 """Session settings and shared storage locations.
 
 All jobs assume UTC: window keys, dates and formatted times are defined in UTC,
-so :func:`use_utc` pins the session time zone before a plan is built.
+so :func:`prepare_session` pins the session time zone before a plan is built.
 
 Jobs that write tables or streaming checkpoints put them under the shared
 checkpoint folder the cluster names in ``spark.checkpoint.dir``. The setting is
@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 # provider is fixed by a query's checkpoint when it first starts.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -48,10 +49,12 @@ def build_session(master: str | None = None, app_name: str = "geopulse",
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all window keys and dates are UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def prepare_session(spark: SparkSession) -> None:
+    """Set what results depend on: window keys and dates are in UTC, and a JSON object
+    that repeats a key is still an object (its last value counts)."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key, None) != RECOMMENDED_CONF[key]:
+            spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

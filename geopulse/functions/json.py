@@ -7,12 +7,58 @@ from pyspark.sql import functions as F
 
 _CONTAINER = "OBJECT|ARRAY"
 
+# A whole JSON string, or a whole JSON number between separators.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = (r"(?<=[\s:,\[])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[\s,}\]])")
+_MARK, _OTHER_CONTROL = "\x01", "\x02"
+
 
 def as_text(col: Column | str) -> Column:
     """Message bytes read as UTF-8 text (NULL stays NULL)."""
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
+def _only_value(text: Column, kind: str, is_null=Column.isNull) -> Column:
+    """The text read as exactly one JSON value of type ``kind``, else NULL.
+
+    Spark's JSON reader stops after the first value, so text after it would go
+    unnoticed. Read as the first of two elements of an array, the value must end
+    where the text ends. ``transform`` names the array, so it is parsed once.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    only = F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & is_null(F.get(p, F.lit(1))), F.get(p, F.lit(0))))
+    return F.get(only, F.lit(0))
+
+
+def _numbers_quoted(text: Column) -> Column:
+    """JSON text with every number turned into a string of the same characters.
+
+    Strings are matched too, so that digits inside them stay as they are. The mark
+    is a control character, which JSON text may not contain.
+    """
+    marked = F.regexp_replace(F.translate(text, _MARK, _OTHER_CONTROL), f"({_STRING})|({_NUMBER})", f"$1{_MARK}$2{_MARK}")
+    return F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+
+
+def json_object(text: Column, schema: str, numbers_as_written: bool = False) -> Column:
+    """The fields of a JSON object, or NULL when the text is anything else.
+
+    With ``numbers_as_written``, string fields hold numbers as the text spells them
+    (``4.50``, ``1e2``); Spark's reader would print them anew.
+    """
+    return _only_value(_numbers_quoted(text) if numbers_as_written else text, f"struct<{schema}>")
+
+
+def json_array(text: Column) -> Column:
+    """The elements of a JSON array as variants, or NULL when the text is anything else."""
+    return _only_value(text, "array<variant>")
+
+
+def json_value(text: Column) -> Column:
+    """The text as a variant, or NULL when it is not one JSON value."""
+    return _only_value(text, "variant", F.is_variant_null)
+
+
 def is_container(variant: Column) -> Column:
     """True when a variant holds a JSON object or array."""
     return F.schema_of_variant(variant).rlike(f"^({_CONTAINER})")

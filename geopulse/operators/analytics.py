@@ -220,52 +220,26 @@ def cumulative_daily_counts(raw: DataFrame) -> DataFrame:
                          F.sum("ratings_per_minute").over(w).alias("cumulative"))
 
 
-def sessionize(events: DataFrame, key: str, time_col: str, gap_seconds: int,
-               chunk_seconds: int = 60) -> DataFrame:
+def sessionize(events: DataFrame, key: str, time_col: str, gap_seconds: int) -> DataFrame:
     """Session windows per key: runs of events whose gaps are under ``gap_seconds``.
 
-    Exact, and parallel even when one key holds most events: time is cut into
-    chunks of ``chunk_seconds`` (a minute by default, so even a key with a third of
-    all events sorts at most one minute of them in a task); sessions are found
-    inside each (key, chunk) in parallel, and a per-chunk summary, one row per
-    (key, chunk), stitches sessions that continue across chunk boundaries (also
-    across many chunks). Returns ``key, session_start,
-    last_event, events``.
+    Events within one stretch of ``gap_seconds`` always share a session, so each
+    stretch is first reduced to its first and last event and their number, which
+    combines inside every task. Only these summaries are sorted, to join stretches
+    whose events continue each other. Returns ``key, session_start, last_event, events``.
     """
-    gap_us = gap_seconds * 1_000_000
-    ev = events.select(F.col(key).alias("_k"), F.col(time_col).alias("_t")).withColumn(
-        "_c", F.floor(F.unix_micros("_t") / F.lit(chunk_seconds * 1_000_000)))
-    w = Window.partitionBy("_k", "_c").orderBy("_t")
-    starts = ev.withColumn("_prev", F.lag("_t").over(w)).withColumn(
-        "_new", F.col("_prev").isNull() | ((F.unix_micros("_t") - F.unix_micros("_prev")) >= F.lit(gap_us)))
-    numbered = starts.withColumn("_s", F.sum(F.col("_new").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
-    local = numbered.groupBy("_k", "_c", "_s").agg(F.min("_t").alias("start"), F.max("_t").alias("last"),
-                                                   F.count(F.lit(1)).alias("events"))
-    # Per chunk: first session start, last event, and session count.
-    chunks = local.groupBy("_k", "_c").agg(F.min("start").alias("c_first"), F.max("last").alias("c_last"),
-                                           F.count(F.lit(1)).alias("n"))
-    cw = Window.partitionBy("_k").orderBy("_c")
-    chunks = chunks.withColumn("_prev_last", F.lag("c_last").over(cw)).withColumn("_prev_c", F.lag("_c").over(cw))
-    joins_prev = F.coalesce((F.unix_micros("c_first") - F.unix_micros("_prev_last")) < F.lit(gap_us), F.lit(False))
-    chunks = chunks.withColumn("_joins", joins_prev)
-    # A chunk is an anchor when its last session starts inside it.
-    anchor = (F.col("n") > 1) | ~F.col("_joins")
-    chunks = chunks.withColumn("_anchor_c", F.last(F.when(anchor, F.col("_c")), ignorenulls=True).over(
-        cw.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chunks = chunks.withColumn("_anchor_n", F.last(F.when(anchor, F.col("n")), ignorenulls=True).over(
-        cw.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chunks = chunks.withColumn("_prev_anchor_c", F.lag("_anchor_c").over(cw)).withColumn(
-        "_prev_anchor_n", F.lag("_anchor_n").over(cw))
-    info = chunks.select("_k", "_c", "_joins", "_prev_anchor_c", "_prev_anchor_n")
-    tagged = local.join(info, ["_k", "_c"])
-    continues = (F.col("_s") == 0) & F.col("_joins")
-    origin_c = F.when(continues, F.col("_prev_anchor_c")).otherwise(F.col("_c"))
-    origin_s = F.when(continues, F.col("_prev_anchor_n") - 1).otherwise(F.col("_s"))
-    sessions = (tagged.groupBy("_k", origin_c.alias("_oc"), origin_s.alias("_os"))
-                      .agg(F.min("start").alias("session_start"), F.max("last").alias("last_event"),
-                           F.sum("events").alias("events")))
-    return sessions.select(F.col("_k").alias(key), "session_start", "last_event", "events")
+    gap = F.lit(gap_seconds * 1_000_000)
+    micros = F.unix_micros(F.col(time_col))
+    stretches = (events.groupBy(F.col(key).alias("_k"), (micros - F.pmod(micros, gap)).alias("_stretch"))
+                       .agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"), _count().alias("n")))
+    in_order = Window.partitionBy("_k").orderBy("_stretch")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    numbered = (stretches.withColumn("_new", F.coalesce(pause >= gap, F.lit(True)).cast("int"))
+                         .withColumn("_session", F.sum("_new").over(in_order)))
+    return (numbered.groupBy("_k", "_session")
+                    .agg(F.min("first").alias("session_start"), F.max("last").alias("last_event"),
+                         F.sum("n").alias("events"))
+                    .select(F.col("_k").alias(key), "session_start", "last_event", "events"))
 
 
 def activity_bursts(raw: DataFrame, gap_seconds: int = 120, min_messages: int = 20) -> DataFrame:

@@ -8,28 +8,17 @@ from pyspark.sql import functions as F
 from geopulse.functions.checks import (decimal_value, in_lat_range, in_lon_range, iso_time,
                                        sorted_reasons, valid_datetime, valid_rating)
 from geopulse.functions.frames import computed_once
-from geopulse.functions.json import as_text
+from geopulse.functions.json import as_text, json_object
 from geopulse.schemas import AGGREGATE_TEXT_SCHEMA, KEY_TIME_FORMAT, RATING_FIELDS, RATING_SCHEMA
 
 
-# Fields the producer writes as JSON numbers; their text is taken as written.
-NUMBER_FIELDS = ("longitude", "latitude")
-
-
-def _number_as_written(text: Column, name: str) -> Column:
-    """The literal text of a top-level JSON number field, or NULL when it is not a number."""
-    pattern = '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
 def decode_ratings(raw: DataFrame, fields: list[str] | None = None,
                    time_col: str = "timestamp", extra: list[str] | None = None) -> DataFrame:
     """Decode raw topic messages into the declared text fields plus the record time.
 
     Each value is read as UTF-8 JSON with the six-field string schema: a field is
-    its string value, or the JSON text of a number as written (Spark's JSON reader
-    would re-format a number such as 0.0005 as 5.0E-4, so coordinate numbers are
-    taken from the message text). Values that are NULL, not JSON or not an object
+    its string value, or the JSON text of a number as written. Values that are NULL,
+    not exactly one JSON value (text after the object counts) or not an object
     decode to NULL fields; such messages are kept (they are still counted
     downstream). ``fields`` narrows the schema on hot paths so only the needed
     fields are materialised.
@@ -40,16 +29,9 @@ def decode_ratings(raw: DataFrame, fields: list[str] | None = None,
     # stops column pruning, so narrow decodes must not drag unused columns along.
     position = [c for c in ("partition", "offset") if c in raw.columns] if fields is None else []
     keep = position + list(extra or [])
-    parsed = raw.select(*keep, F.col(time_col).alias("ingest_timestamp"), as_text("value").alias("_text"))
-    parsed = parsed.withColumn("payload", F.from_json("_text", schema))
-
-    def out(f: str) -> Column:
-        value = F.col(f"payload.{f}")
-        if f in NUMBER_FIELDS:
-            value = F.when(value.isNotNull(), F.coalesce(_number_as_written(F.col("_text"), f), value))
-        return value.alias(f)
-
-    return computed_once(parsed.select(*keep, "ingest_timestamp", *[out(f) for f in wanted]))
+    payload = json_object(as_text("value"), schema, numbers_as_written=True)
+    parsed = raw.select(*keep, F.col(time_col).alias("ingest_timestamp"), payload.alias("payload"))
+    return computed_once(parsed.select(*keep, "ingest_timestamp", *[F.col(f"payload.{f}").alias(f) for f in wanted]))
 
 
 def decode_aggregates(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -59,7 +41,7 @@ def decode_aggregates(messages: DataFrame, extra: list[str] | None = None) -> Da
     ``window_start_ts`` is the window start read as a zoned ISO-8601 time in UTC.
     """
     text = as_text("value")
-    payload = F.from_json(text, AGGREGATE_TEXT_SCHEMA + ", ratings_per_minute bigint")
+    payload = json_object(text, AGGREGATE_TEXT_SCHEMA + ", ratings_per_minute bigint")
     extra = extra or []
     return computed_once(
         messages.select("partition", "offset", F.col("timestamp").alias("ingest_timestamp"),
@@ -79,8 +61,8 @@ def window_key(city: Column, window_start: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is valid JSON whose top level is an object."""
-    return F.coalesce(text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else."""
+    return json_object(text, "city string").isNotNull()
 
 
 def coordinate_ok(lon_text: Column, lat_text: Column) -> Column:

@@ -1,15 +1,21 @@
-"""Keeping stored tables current: keyed upserts, partition backfills and retention."""
+"""Keeping stored tables current: keyed upserts, partition backfills and retention.
+
+A stored table is a folder with ``rows/run=<name>``, one folder for each write, and
+``log``, which says what each finished write stands for. Readers follow the log, so a
+write that failed half-way is never seen and can simply be made again, and nothing stored
+is rewritten or deleted. One writer at a time may change a table.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from geopulse.config import checkpoint_root
 from geopulse.functions.json import as_text
 from geopulse.operators.decode import decode_aggregates
 from geopulse.operators.serving import first_kept_date
@@ -17,6 +23,7 @@ from geopulse.schemas import RETENTION_DAYS
 
 WINDOW_COUNT_COLUMNS = ["key", "city", "window_start", "window_end", "ratings_per_minute", "partition", "offset",
                         "updated_at"]
+LOG_SCHEMA = "version bigint, run string, date date"
 
 
 def changelog_upserts(messages: DataFrame) -> DataFrame:
@@ -34,70 +41,70 @@ def merge_window_counts(existing: DataFrame | None, messages: DataFrame) -> Data
     """Apply a batch of changelog messages to a table keyed by message key.
 
     The latest message per key wins (a later replay wins even with a lower count);
-    a NULL value deletes the key. Rows of the existing table compete by their
-    ``updated_at``, so applying the same messages again changes nothing.
+    a NULL value deletes the key. Deleted keys stay as rows marked ``deleted``, so that
+    older messages applied again don't bring them back. Rows of the existing table
+    compete by their ``updated_at``: applying the same messages again changes nothing.
     """
-    changes = changelog_upserts(messages)
-    if existing is not None:
-        current = existing.select(*WINDOW_COUNT_COLUMNS).withColumn("deleted", F.lit(False))
-        row = F.struct("deleted", *WINDOW_COUNT_COLUMNS[1:])
-        order = F.struct("updated_at", "partition", "offset")
-        changes = (changes.select("deleted", *WINDOW_COUNT_COLUMNS).unionByName(current)
-                          .groupBy("key").agg(F.max_by(row, order).alias("r")).select("key", "r.*"))
-    return changes.where(~F.col("deleted")).select(*WINDOW_COUNT_COLUMNS)
-
-
-def table_versions(spark: SparkSession, path: str) -> list[int]:
-    """The version numbers stored under a versioned table root (``<path>/version=<n>``)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files for m in [re.search(r"/version=(\d+)/", f)] if m})
+    changes = changelog_upserts(messages).select("deleted", *WINDOW_COUNT_COLUMNS)
+    if existing is None:
+        return changes
+    row = F.struct("deleted", *WINDOW_COUNT_COLUMNS[1:])
+    order = F.struct("updated_at", "partition", "offset")
+    return (changes.unionByName(existing.select("deleted", *WINDOW_COUNT_COLUMNS))
+                   .groupBy("key").agg(F.max_by(row, order).alias("r")).select("key", "r.*"))
 
 
-def upsert_window_counts(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
-    """Merge changelog messages into the keyed table stored at ``path``.
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    """The finished writes of the table at ``path``; none where there is no table yet."""
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_SCHEMA)
 
-    The table is versioned: the newest ``version=<n>`` folder is the current table,
-    and each merge writes the next version, so nothing stored is rewritten or
-    deleted and a reader never sees a half-written table. The merged rows are
-    checkpointed to the shared checkpoint folder first, which cuts the lineage to
-    the version they were read from. Returns the new version.
-    """
-    checkpoint_root(spark)
-    versions = table_versions(spark, path)
-    existing = spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
-    merged = merge_window_counts(existing, messages).checkpoint()
-    target = f"{path}/version={versions[-1] + 1 if versions else 0}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+
+def _finish(spark: SparkSession, path: str, run: str, dates: Column) -> None:
+    """Log a write as the newest one for each of the dates."""
+    version = _log(spark, path).agg(F.coalesce(F.max("version") + 1, F.lit(0))).first()[0]
+    entry = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(run).alias("run"),
+                                  F.explode(dates).alias("date"))
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
-def replace_date_partitions(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Store the date partitions present in ``df`` as a new version of the table at
-    ``path``; days not in ``df`` keep the version they had. Nothing is overwritten:
-    :func:`read_date_partitions` takes each day from its newest version."""
-    versions = table_versions(df.sparkSession, path)
-    df.write.partitionBy(partition_col).parquet(f"{path}/version={versions[-1] + 1 if versions else 0}")
+def _new_run() -> str:
+    return f"r{uuid.uuid4().hex}"
 
 
-def read_date_partitions(spark: SparkSession, path: str, partition_col: str = "date") -> DataFrame:
+def upsert_window_counts(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
+    """Merge changelog messages into the keyed table stored at ``path``; returns the
+    table as it is afterwards, without the keys that are deleted."""
+    last = _log(spark, path).agg(F.max_by("run", "version")).first()[0]
+    existing = spark.read.parquet(f"{path}/rows/run={last}") if last else None
+    run = _new_run()
+    merged = merge_window_counts(existing, messages)
+    merged.write.parquet(f"{path}/rows/run={run}")
+    _finish(spark, path, run, F.array(F.lit(None).cast("date")))
+    stored = spark.read.schema(merged.schema).parquet(f"{path}/rows/run={run}")
+    return stored.where(~F.col("deleted")).select(*WINDOW_COUNT_COLUMNS)
+
+
+def replace_date_partitions(df: DataFrame, path: str, first: dt.date, last: dt.date) -> None:
+    """Replace the days from ``first`` to ``last`` of the table at ``path``, partitioned by
+    ``date``. A day without rows in ``df`` is empty afterwards; other days stay as they were."""
+    run, days = _new_run(), [F.lit(first), F.lit(last)]
+    df.where(F.col("date").between(*days)).write.partitionBy("date").parquet(f"{path}/rows/run={run}")
+    _finish(df.sparkSession, path, run, F.sequence(*days))
+
+
+def read_date_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current rows of a table written by :func:`replace_date_partitions`.
 
-    The newest version of each day is found from the file listing (one entry per
-    stored day and version), so only the chosen folders are read.
+    The newest write of each day, one log row a day, selects the folders that are read.
     """
-    table = spark.read.parquet(path)
-    latest: dict[str, int] = {}
-    for f in table.inputFiles():
-        m = re.search(r"/version=(\d+)/" + re.escape(partition_col) + r"=([^/]+)/", f)
-        if m:
-            latest[m.group(2)] = max(latest.get(m.group(2), -1), int(m.group(1)))
-    keep = F.lit(False)
-    for day, version in latest.items():
-        keep = keep | ((F.col(partition_col) == F.lit(day).cast("date")) & (F.col("version") == F.lit(version)))
-    return table.where(keep).drop("version")
+    newest = _log(spark, path).groupBy("date").agg(F.max_by("run", "version").alias("run"))
+    rows = spark.read.schema(StructType([*schema.fields]).add("run", "string")).parquet(f"{path}/rows")
+    return rows.join(F.broadcast(newest), ["date", "run"], "left_semi").select(*schema.names)
 
 
 def drop_expired_partitions(spark: SparkSession, table: str, as_of: dt.datetime,

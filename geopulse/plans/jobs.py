@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.config import use_utc
+from geopulse.config import prepare_session
 from geopulse.operators import alerts, analytics, counts, feed, geo_reports, quality, serving, spatial
 from geopulse.operators import regions as region_ops
 from geopulse.operators.decode import (aggregate_message_reasons, decode_aggregates, decode_ratings,
@@ -27,7 +27,7 @@ SERIES_END = dt.datetime(2024, 2, 4, 15, 0)
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    use_utc(spark)
+    prepare_session(spark)
     return [read_table(spark, folder, n) for n in names]
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.json import json_scalar, where_json
 from geopulse.operators.alerts import first_per_key, over_threshold
-from geopulse.operators.feed import encode_event
+from geopulse.operators.decode import decode_aggregates, decode_ratings
+from geopulse.operators.feed import encode_event, explode_feed, feed_row_reasons
 from geopulse.operators.serving import latest, latest_per_key, retain
 
 
@@ -66,3 +67,31 @@ def test_latest_summary_of_empty_table(spark):
     rows = latest_summary(empty).collect()
     assert len(rows) == 1 and rows[0].cities == [] and rows[0]["count"] == 0
     assert latest_for_city(empty, "Vienna").count() == 0
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    # Made-up messages, most of them broken on purpose.
+    cases = [('{"city":"A"}', "A"), ('{"city":"A"} trailing', None), ("{'city':'A'}", None), ('{"city":"A"}{"city":"B"}', None),
+             ('{"city":"A"}]', None), ('{"city":"A"', None), ("[1]", None), ("null", None), ("", None), (None, None),
+             ('{"city":"\x01"}', None), ('{"city":01}', None), ('{"city":"say \\"1, 2\\": 3 ","n":4}', 'say "1, 2": 3 ')]
+    rows = [(k, text.encode() if text is not None else None, dt.datetime(2024, 1, 1)) for k, (text, _) in enumerate(cases)]
+    raw = spark.createDataFrame(rows, "offset bigint, value binary, timestamp timestamp").withColumn("partition", F.lit(0))
+    assert {r.offset: r.city for r in decode_ratings(raw).collect()} == {k: city for k, (_, city) in enumerate(cases)}
+    keyed = raw.withColumn("key", F.lit(b"k"))
+    assert {r.offset: r.city for r in decode_aggregates(keyed).collect()}[1] is None
+
+
+def test_numbers_are_decoded_as_written(spark):
+    text = b'{"source":{"longitude":99.5},"movieId":1e2,"rating":4.50,"longitude":1.25,"latitude":-0.0005}'
+    raw = spark.createDataFrame([(text, dt.datetime(2024, 1, 1))], "value binary, timestamp timestamp")
+    row = decode_ratings(raw).first()
+    assert (row.movieId, row.rating, row.longitude, row.latitude) == ("1e2", "4.50", "1.25", "-0.0005")
+
+
+def test_only_whole_json_arrays_are_feed_bodies(spark):
+    # Made-up bodies: one with text after the array, one that repeats a key.
+    polls = spark.createDataFrame([(1, '[{"a":1}] junk'), (2, '[{"movieId":"1","movieId":"2"}, 5]'), (3, '{"a":1}'), (4, "[]")],
+                                  "poll_id bigint, body string").withColumn("fetched_at", F.lit(dt.datetime(2024, 1, 1)))
+    assert [(r.poll_id, r.elem_index, r.movieId) for r in explode_feed(polls).collect()] == [(2, 0, "2")]
+    bad = feed_row_reasons(polls).where("elem_index IS NULL").collect()
+    assert sorted(r.poll_id for r in bad) == [1, 3]

@@ -61,13 +61,13 @@ def _python_sessions(events, gap):
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 4000)), min_size=1, max_size=60),
        st.sampled_from([30, 120, 700]))
-def test_sessions_stitched_across_chunks(spark, events, chunk):
+def test_sessions_equal_a_plain_scan(spark, events, gap):
     t0 = dt.datetime(2024, 1, 1)
     rows = [(k, t0 + dt.timedelta(seconds=s)) for k, s in events]
     df = spark.createDataFrame(rows, "k string, t timestamp")
     got = {(r.k, r.session_start): (r.last_event, r.events)
-           for r in analytics.sessionize(df, "k", "t", 120, chunk_seconds=chunk).collect()}
-    assert got == _python_sessions(rows, 120)
+           for r in analytics.sessionize(df, "k", "t", gap).collect()}
+    assert got == _python_sessions(rows, gap)
 
 
 @settings(max_examples=6, deadline=None)

@@ -25,19 +25,38 @@ def test_backfill_replaces_only_days_in_range(spark, sf001):
     old = spark.createDataFrame([("X", dt.datetime(2024, 2, 1, 0, 0), 7, dt.date(2024, 2, 1)),
                                  ("X", dt.datetime(2024, 2, 11, 0, 0), 999, dt.date(2024, 2, 11))],
                                 "city string, window_start timestamp, ratings_per_minute bigint, date date")
-    maintenance.replace_date_partitions(old, path)
-    rows = backfill_window_counts(read_table(spark, sf001, "raw_messages"), dt.date(2024, 2, 10), dt.date(2024, 2, 12))
-    maintenance.replace_date_partitions(rows, path)
-    first = maintenance.read_date_partitions(spark, path).collect()
-    maintenance.replace_date_partitions(rows, path)
-    again = maintenance.read_date_partitions(spark, path).collect()
+    maintenance.replace_date_partitions(old, path, dt.date(2024, 2, 1), dt.date(2024, 2, 11))
+    days = dt.date(2024, 2, 10), dt.date(2024, 2, 12)
+    rows = backfill_window_counts(read_table(spark, sf001, "raw_messages"), *days)
+    maintenance.replace_date_partitions(rows, path, *days)
+    first = maintenance.read_date_partitions(spark, path, rows.schema).collect()
+    maintenance.replace_date_partitions(rows, path, *days)
+    again = maintenance.read_date_partitions(spark, path, rows.schema).collect()
     assert sorted(map(repr, first)) == sorted(map(repr, again))
-    table = maintenance.read_date_partitions(spark, path)
+    table = maintenance.read_date_partitions(spark, path, rows.schema)
     assert table.where(F.col("date") == dt.date(2024, 2, 1)).count() == 1
     assert table.where(F.col("ratings_per_minute") == 999).count() == 0
     assert table.where(F.col("date").between(dt.date(2024, 2, 10), dt.date(2024, 2, 12))).count() == rows.count()
 
 
+def test_backfill_empties_days_without_rows(spark):
+    path = os.path.join(_scratch(), "counts")
+    days = dt.date(2024, 2, 1), dt.date(2024, 2, 2)
+    rows = spark.createDataFrame([("X", 7, days[0]), ("X", 8, days[1])], "city string, n bigint, date date")
+
+    def stored():
+        return sorted(r.n for r in maintenance.read_date_partitions(spark, path, rows.schema).collect())
+
+    maintenance.replace_date_partitions(rows.limit(0), path, *days)
+    assert stored() == []
+    maintenance.replace_date_partitions(rows, path, *days)
+    assert stored() == [7, 8]
+    maintenance.replace_date_partitions(rows.limit(0), path, days[1], days[1])
+    assert stored() == [7]
+    maintenance.replace_date_partitions(rows, path, days[1], days[1])
+    assert stored() == [7, 8]
+
+
 def _changelog(spark, rows):
     # Made-up changelog messages: (key, value or None, partition, offset, seconds after t0).
     t0 = dt.datetime(2024, 1, 1)
@@ -63,6 +82,9 @@ def test_upsert_applies_latest_message_and_deletes(spark):
     later = _changelog(spark, [("A|k1", None, 0, 9, 10), ("A|k4", {**v, "ratings_per_minute": 1}, 0, 10, 11)])
     merged = {r.key: r.ratings_per_minute for r in maintenance.upsert_window_counts(spark, later, path).collect()}
     assert merged == {"A|k3": 4, "A|k4": 1}
+    # Old messages applied again don't bring a deleted key back.
+    replayed = {r.key: r.ratings_per_minute for r in maintenance.upsert_window_counts(spark, first, path).collect()}
+    assert replayed == merged
 
 
 def test_landing_restart_lands_each_message_once(spark, sf0001):
