@@ -47,10 +47,14 @@ def hourly_city_counts(raw: DataFrame) -> DataFrame:
 
 
 def sliding_window_counts(raw: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Messages per city in windows of ``size`` sliding by ``slide`` (record time)."""
-    dec = decode_ratings(raw, fields=["city"])
-    return (windowed_count(dec, "ingest_timestamp", ["city"], size=size, slide=slide, out="ratings")
-            .select("city", "window_start", "window_end", "ratings"))
+    """Messages per city in windows of ``size`` sliding by ``slide`` (record time).
+
+    ``size`` is a multiple of ``slide``: messages are counted once per step of
+    ``slide``, and each window adds up the steps it covers.
+    """
+    steps = windowed_count(decode_ratings(raw, fields=["city"]), "ingest_timestamp", ["city"], size=slide, out="n")
+    return (steps.groupBy("city", F.window("window_start", size, slide).alias("w")).agg(F.sum("n").alias("ratings"))
+                 .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ratings"))
 
 
 def daily_city_stats(raw: DataFrame) -> DataFrame:
@@ -120,10 +124,11 @@ def unknown_share_hourly(raw: DataFrame) -> DataFrame:
 
 def count_rollup(raw: DataFrame) -> DataFrame:
     """Message counts by (city, date, hour) with subtotals per (city, date), per city and
-    overall, from one grouped aggregate with grouping sets."""
+    overall. Messages are counted per hour first, so that grouping sets multiply only those counts."""
     dec = decode_ratings(raw, fields=["city"]).select(
         "city", F.to_date("ingest_timestamp").alias("date"), F.hour("ingest_timestamp").alias("hour"))
-    rolled = dec.rollup("city", "date", "hour").agg(_count().alias("messages"), F.grouping_id().alias("_g"))
+    hourly = dec.groupBy("city", "date", "hour").agg(_count().alias("n"))
+    rolled = hourly.rollup("city", "date", "hour").agg(F.sum("n").alias("messages"), F.grouping_id().alias("_g"))
     level = (F.when(F.col("_g") == 0, "hour").when(F.col("_g") == 1, "day")
               .when(F.col("_g") == 3, "city").otherwise("all"))
     return rolled.select(level.alias("level"), "city", "date", F.col("hour").cast("int").alias("hour"), "messages")

@@ -105,12 +105,13 @@ def region_index_for(spark: SparkSession, path: str, refresh: bool = False, **op
     application and reused while the table consists of the same files.
 
     Every job and every micro-batch that tags points against the same boundaries
-    shares one cached index instead of parsing the boundaries again. A table
-    rewritten by Spark gets new file names and is indexed again; pass
-    ``refresh=True`` after replacing a file in place.
+    shares one cached index instead of parsing the boundaries again. A file with
+    another name, size or modification time makes it a new table, which is indexed
+    again; ``refresh=True`` does so in any case.
     """
     regions = spark.read.parquet(path)
-    version = tuple(sorted(regions.inputFiles()))
+    files = regions.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    version = tuple(sorted(map(tuple, files.collect())))
     key = (spark.sparkContext.applicationId, path, version, tuple(sorted(options.items())))
     index = None if refresh else _INDEXES.get(key)
     if index is None:
