@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -343,3 +345,16 @@ def test_box_overlaps_and_groups_match_all_pairs(spark, sf0001):
     for p in parent:
         sizes[find(p)] = sizes.get(find(p), 0) + 1
     assert groups == {p: (find(p), sizes[find(p)]) for p in parent}
+
+
+def test_boundary_file_replaced_in_place_is_indexed_again(spark, tmp_path):
+    path = str(tmp_path / "regions.parquet")
+
+    def index(rows):
+        names = ("name", "priority", "geojson")
+        pq.write_table(pa.table({c: [r[k] for r in rows] for k, c in enumerate(names)}), path)
+        return spatial.region_index_for(spark, path)
+
+    first = index(REGIONS[:2])
+    assert spatial.region_index_for(spark, path) is first
+    assert index(REGIONS[2:4]) is not first
