@@ -131,21 +131,27 @@ def line_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns, and without their failing lines."""
+    """The documents that pass, with all their columns, and without their failing lines.
+
+    A column ``n_chars`` follows the text where lines went."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.schema.get_field_index("text")
+            place, length = (batch.schema.get_field_index(c) for c in ("text", "n_chars"))
             for start, end in slices(batch.column(place)):
                 part = batch.slice(start, end - start)
                 counts, texts, lines, fails = judge(part.column(place))
                 cleaned = part.column(place).to_pylist()
+                sizes = part.column(length).to_pylist() if length >= 0 else [None] * len(cleaned)
                 for row in np.unique(lines.owner[fails]):
                     if counts["kept"][row]:
                         own = np.flatnonzero((lines.owner == row) & ~fails)
                         cleaned[row] = b"\n".join(texts.data[lines.start[k]:lines.end[k]].tobytes() for k in own).decode()
-                yield part.set_column(place, batch.schema.field(place), pa.array(cleaned, batch.schema.field(place).type)) \
-                    .filter(pa.array(counts["kept"]))
+                        sizes[row] = len(cleaned[row])
+                for column, values in ((place, cleaned), (length, sizes)):
+                    if column >= 0:
+                        part = part.set_column(column, batch.schema.field(column), pa.array(values, batch.schema.field(column).type))
+                yield part.filter(pa.array(counts["kept"]))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -100,8 +100,9 @@ def test_quality(docs, rows, empty):
 def test_junk_lines_go_and_clean_text_stays(spark):
     clean = "\n".join(" ".join(f"word{k * 7 + j}" for j in range(7)) + "." for k in range(12))
     junk = "home | news | sport | login | help"
-    found = quality.keep_clean(spark.createDataFrame([(1, clean), (2, f"{junk}\n{clean}"), (3, f"{junk}\n" * 40)], "doc_id long, text string"))
-    same(found.collect(), [(1, clean), (2, clean)])
+    found = quality.keep_clean(spark.createDataFrame([(1, clean, None), (2, f"{junk}\n{clean}", 9), (3, f"{junk}\n" * 40, 9)],
+                                                     "doc_id long, text string, n_chars int"))
+    same(found.collect(), [(1, clean, None), (2, clean, len(clean))])
 
 
 def test_mixing_meets_targets(docs, empty):
