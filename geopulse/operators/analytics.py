@@ -299,17 +299,20 @@ def approx_rating_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame
     return agg.select("city", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_movies(raw: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most rated movies per UTC day across all cities.
+def approx_top_movies(raw: DataFrame, n: int = 10, tracked: int = 10_000) -> DataFrame:
+    """About the ``n`` most rated movies per UTC day across all cities.
 
-    Counts per (day, movie) are combined in every task before the shuffle, so
-    memory is bounded by the distinct movies of a day per task, and the reported
-    counts are exact (no error at all, inside any error bound).
+    A frequent-items sketch per day follows at most ``tracked`` movies, so memory stays
+    bounded however many there are. Counts are never too low, and with 10,000 movies
+    followed at most 0.1% of the day's messages too high; a day with fewer movies is exact,
+    with equal counts in order of the movie id.
     """
     dec = decode_ratings(raw, fields=["movieId"]).where(F.col("movieId").isNotNull())
-    counts = dec.groupBy(F.to_date("ingest_timestamp").alias("date"), "movieId").agg(_count().alias("approx_count"))
-    return (top_n_per_group(counts, ["date"], [F.col("approx_count").desc(), F.col("movieId").asc()], n)
-            .select("date", F.col("rank").cast("int").alias("rank"), "movieId", "approx_count"))
+    top = dec.groupBy(F.to_date("ingest_timestamp").alias("date")).agg(
+        F.expr(f"approx_top_k(movieId, {tracked}, {tracked})").alias("top"))
+    ranked = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("movieId"))))
+    return (top.select("date", F.posexplode(F.slice(ranked, 1, n)).alias("at", "movie"))
+               .select("date", (F.col("at") + 1).alias("rank"), "movie.movieId", (-F.col("movie.less")).alias("approx_count")))
 
 
 def approx_ingest_lag_percentiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import maintenance
 from geopulse.operators.counts import backfill_window_counts
+from geopulse.plans import writers
 from geopulse.sources.tables import read_table
 from geopulse.sources.topics import FileTransport, KafkaTransport, kafka_reader_options, publish_batch, read_topic
 from geopulse.streaming import stages
@@ -153,3 +154,13 @@ def test_kafka_options():
     assert "username='user'" in opts["kafka.sasl.jaas.config"]
     assert opts["maxOffsetsPerTrigger"] == "1000"
     assert "kafka.sasl.jaas.config" not in KafkaTransport("broker:9092").client_options()
+
+
+def test_rows_are_stored_once_by_outcome(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", []), (2, "b", ["x"]), (3, None, ["x", "y"]), (4, None, [])],
+                                 "id int, value string, reasons array<string>")
+    bad, clean = writers.store_by_outcome(rows, f"{tmp_path}/rows")
+    assert sorted(map(tuple, bad.collect())) == [(2, "b", ["x"]), (3, None, ["x", "y"])]
+    assert sorted(map(tuple, clean.collect())) == [(1, "a"), (4, None)]
+    bad, clean = writers.store_by_outcome(rows.limit(0), f"{tmp_path}/none")
+    assert bad.count() == clean.count() == 0
