@@ -214,3 +214,32 @@ def test_scores_tell_the_target_apart(spark):
     held_out = {r.doc_id: r.score for r in found if 100 <= r.doc_id < 200}
     assert max(s for k, s in held_out.items() if k % 2) < min(s for k, s in held_out.items() if not k % 2)
     assert all(r.score is None for r in found if r.doc_id >= 900)
+
+
+def test_scores_of_nothing(docs, empty):
+    ids = docs.select("doc_id")
+    assert scoring.score_by_difference(empty, ids).count() == scoring.score_by_difference(empty, ids.limit(0)).count() == 0
+    assert all(r.score is None for r in scoring.score_by_difference(docs.where("doc_id = 900 or text is null"), ids).collect())
+
+
+@pytest.mark.parametrize("piece_text", [8 << 20, 4096])
+def test_scores_count_every_pair_alone(spark, rows, piece_text):
+    draw = random.Random(4)
+    long = [(k, " ".join(f"v{draw.randrange(10 ** 6)}" for _ in range(20000))) for k in range(50, 60)]  # made-up words, most of them once
+    large = [((1 << 60) + k, f"large id {k}") for k in range(4)]
+    table, target = [*(r[:2] for r in rows), *long, *large], {2, 3, 5, 52, 999, (1 << 60) + 1}
+    words = [WORD.findall(text or "") for _, text in table]
+    vocabulary = len({x for w in words for x in w})
+
+    def losses(chosen: list[list[str]]) -> list[float | None]:
+        single, before = Counter(x for w in chosen for x in w), Counter(x for w in chosen for x in ["", *w][:len(w)])
+        pairs, total = Counter(p for w in chosen for p in zip(["", *w], w, strict=False)), sum(map(len, chosen))
+        chance = lambda a, b: (pairs[a, b] + 2 * (single[b] + 0.5) / (total + 0.5 * vocabulary)) / (before[a] + 2)
+        return [-sum(np.log(chance(a, b)) for a, b in zip(["", *w], w, strict=False)) / len(w) if w else None for w in words]
+
+    wanted = zip((r[0] for r in table), map(len, words), losses([w for r, w in zip(table, words, strict=True) if r[0] in target]), losses(words), strict=True)
+    found = scoring.score_by_difference(spark.createDataFrame(table, "doc_id long, text string"),
+                                        spark.createDataFrame([(k,) for k in [*target, 3, None]], "doc_id long"), piece_text).collect()
+    shown = lambda table: [(r[0], r[1], *(None if x is None else round(float(x), 6) for x in r[2:4])) for r in table]
+    same(shown(found), shown(wanted))
+    assert all(r.score is None if r.n_words == 0 else r.score == pytest.approx(r.target_loss - r.background_loss) for r in found)
