@@ -81,6 +81,13 @@ def test_near_copies_of_nothing(empty):
     assert near_copies.without_near_copies(empty).count() == 0
 
 
+def test_one_document_of_each_class_stays(spark):
+    a, b, c, d, e, f = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcdef")  # made-up texts without a common word
+    table = [(None, a), (None, b), (7, c), (7, d), (8, e), (8, e), (9, f"{e} end"), (None, f), (None, f), (None, None), (None, None), (3, "")]
+    found = near_copies.without_near_copies(spark.createDataFrame(table, "doc_id long, text string").repartition(3))
+    same(found.collect(), [(None, a), (None, b), (7, c), (7, d), (8, e), (None, f), (None, None), (None, None), (3, "")])
+
+
 def test_quality(docs, rows, empty):
     wanted = []
     for row in rows:
