@@ -11,8 +11,8 @@ shard is one row of a Parquet table, written and committed by Spark:
 ``lengths``          how many ids each new symbol stands for
 ``n_tokens``         ids in the shard
 
-No rule spans two documents, so the expansion lengths lead to any id of any document
-without expanding the rest (:func:`token_at`). Null and empty texts are documents of one
+No rule spans two documents, so the expansion lengths lead to any id of any stored document
+without expanding the rest (:func:`stored_token`). Null and empty texts are documents of one
 id, the end mark; repeated rows are written one by one.
 """
 
@@ -28,13 +28,25 @@ from pyspark.sql import functions as F
 from geopulse.config import work_dir
 from geopulse.llm.encoding import encoder, expand, split_binary
 from geopulse.llm.tables import doc_id, documents, keyed, size_checked, with_starts
-from geopulse.llm.words import contained, slices
+from geopulse.llm.words import slices
 
 END = 2
 SYMBOLS = 1 << 16
 ROUND_RULES = 2048
-LEAST_COUNT = 32  # a rarer pair gains less than its rule and the search for it cost
+LEAST_COUNT = 5  # each use of a rule saves 2 bytes; the rule and its length take 8
 SHARD_TEXT = 8 << 20
+_SPREAD = np.uint32(0x9E3779B1)
+
+
+def _places(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted pairs ``chosen`` stand in ``pairs``, and which one it is."""
+    marks = np.zeros(1 << 20, bool)
+    marks[(chosen * _SPREAD) >> np.uint32(12)] = True
+    at = np.flatnonzero(marks[(pairs * _SPREAD) >> np.uint32(12)])
+    found = pairs[at]
+    number = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
+    same = chosen[number] == found
+    return at[same], number[same]
 
 
 def compress(ids: np.ndarray, first_rule: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +54,8 @@ def compress(ids: np.ndarray, first_rule: int, end: int) -> tuple[np.ndarray, np
     symbols, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint16)
     while first_rule + len(rules) < SYMBOLS and len(symbols) > 1:
         pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
-        inner = (symbols[:-1] != end) & (symbols[1:] != end)
+        inner = symbols != end
+        inner = inner[:-1] & inner[1:]
         ordered = np.sort(pairs[inner])
         opens = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
         counts = np.diff(np.append(opens, len(ordered)))
@@ -53,11 +66,14 @@ def compress(ids: np.ndarray, first_rule: int, end: int) -> tuple[np.ndarray, np
         if len(often) > room:
             often = often[np.argpartition(-counts[often], room - 1)[:room]]
         chosen = np.sort(ordered[opens[often]])
-        at = np.flatnonzero(contained(pairs, chosen) & inner)
+        at, number = _places(pairs, chosen)  # the end mark is in no chosen pair
         runs = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - runs) % 2 == 0]  # of overlapping pairs, every other one
-        symbols[at] = (first_rule + len(rules) + np.searchsorted(chosen, pairs[at])).astype(np.uint32)
-        symbols = np.delete(symbols, at + 1)
+        odd = (np.arange(len(at)) - runs) % 2 == 0  # of overlapping pairs, every other one
+        at, number = at[odd], number[odd]
+        symbols[at] = (first_rule + len(rules) + number).astype(np.uint32)
+        left = np.ones(len(symbols), bool)
+        left[at + 1] = False
+        symbols = symbols[left]
         rules = np.concatenate([rules, np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], 1).astype(np.uint16)])
     return symbols.astype(np.uint16), rules
 
@@ -151,6 +167,23 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
         .mapInArrow(run, "id bigint, start bigint, n_tokens bigint, ids binary").select(doc_id(), "start", "n_tokens", "ids")
 
 
+def stored_token(spark: SparkSession, path: str, document: int, position: int) -> int | None:
+    """The id at ``position`` of a document in grammar shards, without expanding the shard; None where there is none.
+
+    Only the shard row that holds the document is fetched, with at most ``SHARD_TEXT`` of text or one document.
+    """
+    shard = spark.read.schema(SHARD).parquet(path).where(F.array_contains("doc_ids", F.lit(document).cast("long"))) \
+        .orderBy("shard", "part").select("doc_ids", "doc_symbols", "symbols", "first_rule", "rules", "lengths").first()
+    if shard is None or position < 0:
+        return None
+    place, ends = shard.doc_ids.index(document), [0, *shard.doc_symbols]
+    symbols = np.frombuffer(shard.symbols, np.uint16)[ends[place]:ends[place + 1]]
+    lengths = np.array(shard.lengths, np.int64)
+    if position >= np.concatenate([np.ones(shard.first_rule, np.int64), lengths])[symbols].sum():
+        return None
+    return token_at(symbols, np.frombuffer(shard.rules, np.uint16).reshape(-1, 2), lengths, shard.first_rule, position)
+
+
 def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to grammar shards, read them back and report their checksums."""
     path = work_dir(spark, "token-files")
