@@ -5,10 +5,10 @@ met by ``floor(r)`` whole copies of every document and a balanced sample that ta
 document once more with probability ``r - floor(r)``. The sample moves these
 probabilities through the null space of two constraints, the number of words and the
 number of documents, so each move keeps both totals of the source and settles at least
-one document. Hashed buckets of a source move on their own; what is left of them, at
-most two documents each, meets in larger buckets until two documents of the source
-remain. These take part with as many of their first words as their probabilities say,
-which makes the source's total exact to a word.
+one document, large ones first. Hashed buckets of a source move on their own; what is left
+of them, at most two documents each, meets in larger buckets until two documents of the
+source remain. Of these, whole ones are taken so that the source's total comes closest to
+its target; documents are never cut.
 
 Documents without words take part with size 0; a source without words has target 0.
 A null source is a source of its own, the last in order. Repeated rows take part one by
@@ -18,6 +18,7 @@ one. An empty table gives an empty result.
 from __future__ import annotations
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 BUCKET_ROWS = 8192
 SETTLED = 1e-9
+GIANT = 8  # times the average size
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -55,11 +57,39 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
                        F.least(F.col("stop").cast("double"), F.col("weight") * F.max("level").over(everything)).alias("target"))
 
 
+def _settle_giants(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Decide documents far larger than the rest first, as long as the others can make up for them.
+
+    No move could keep both totals with such a document, so it would be left to the end. The
+    chances of all others shift alike instead, which keeps the number of words.
+    """
+    chance = chance.copy()
+    between = (chance > SETTLED) & (chance < 1 - SETTLED)
+    giants = np.flatnonzero(between & (size > GIANT * size[between].mean())) if between.any() else []
+    for k in sorted(giants, key=lambda k: (-size[k], k)):
+        between[k] = False
+        total = size[between].sum()
+        if not total:
+            break
+        less, more = (1 - chance[k]) * size[k] / total, chance[k] * size[k] / total
+        fits, spares = chance[between].min() - less > SETTLED, chance[between].max() + more < 1 - SETTLED
+        if fits and (not spares or random.random() < chance[k]):
+            chance[between] -= less
+            chance[k] = 1
+        elif spares:
+            chance[between] += more
+            chance[k] = 0
+        else:
+            between[k] = True
+    return chance
+
+
 def settle(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Move chances to 0 or 1 with the sums of ``chance`` and ``chance * size`` unchanged, until
-    at most two documents are left in between."""
-    chance = chance.astype(float).copy()
-    waiting = list(random.permutation(np.flatnonzero((chance > SETTLED) & (chance < 1 - SETTLED))))
+    """Move chances to 0 or 1 with the sum of ``chance * size`` unchanged, and that of ``chance`` but for
+    giants, until at most two documents, of the smallest, are left in between."""
+    chance = _settle_giants(chance.astype(float), size, random)
+    waiting = random.permutation(np.flatnonzero((chance > SETTLED) & (chance < 1 - SETTLED)))
+    waiting = list(waiting[np.argsort(size[waiting], kind="stable")])
     draws = iter(random.random(2 * len(waiting) + 8).tolist())
     units: list[tuple[int, float, float]] = []
     while True:
@@ -88,11 +118,23 @@ def settle(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) ->
     return chance
 
 
+def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The last chances as 0 or 1, with the sum of ``chance * size`` as close to what it was as can be."""
+    left = np.flatnonzero((chance > SETTLED) & (chance < 1 - SETTLED))
+    choices = np.array(list(product((0, 1), repeat=len(left)))).reshape(-1, len(left))
+    best = np.abs(choices @ size[left] - chance[left] @ size[left]).argmin()
+    chance = chance.copy()
+    chance[left] = choices[best]
+    return np.round(chance)
+
+
 def _settle_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["id", "version"], ignore_index=True)
     source, bucket, level = rows.loc[0, ["source", "bucket", "level"]]
     seed = [zlib.crc32(str(source).encode()), int(bucket), int(level)]
-    rows["chance"] = settle(rows["chance"].to_numpy(), rows["size"].to_numpy(), np.random.default_rng(seed))
+    size = rows["size"].to_numpy()
+    chance = settle(rows["chance"].to_numpy(), size, np.random.default_rng(seed))
+    rows["chance"] = land(chance, size) if rows.loc[0, "last"] else chance
     return rows
 
 
@@ -100,9 +142,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: flo
     """How much of each document the mix takes.
 
     Returns ``id``, ``version`` (the key of :func:`geopulse.llm.tables.keyed`), ``size``,
-    ``source_size``, ``target``, ``copies`` (whole copies taken) and ``part`` (words of one
-    more, partial copy). The sources' totals are computed from all documents; at most two
-    documents per source have a part.
+    ``source_size``, ``target`` and ``copies``, how often the document is taken. The sources'
+    totals are computed from all documents.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = stored(keyed(docs, F.col("source").cast("string").alias("source"), size.alias("size")), "mix-sizes")
@@ -117,6 +158,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: flo
     most_buckets = -(-(targets.agg(F.max("n_docs")).first()[0] or 0) // BUCKET_ROWS)
     done, between = [], (F.col("chance") > SETTLED) & (F.col("chance") < 1 - SETTLED)
     while True:
+        rows = rows.withColumn("last", F.lit(most_buckets <= 1))
         rows = stored(rows.groupBy("source", "bucket").applyInPandas(_settle_bucket, rows.schema), "mix-level")
         if most_buckets <= 1:
             break
@@ -125,33 +167,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: flo
         rows = rows.where(between).withColumns({"level": F.col("level") + 1, "bucket": F.expr(f"bucket div {BUCKET_ROWS // 2}")})
     for part in done:
         rows = rows.unionByName(part)
-    settled = F.round("chance")
-    return rows.select("id", "version", "size", "source_size", "target",
-                       (F.col("copies") + F.when(between, 0).otherwise(settled)).cast("long").alias("copies"),
-                       F.when(between, F.round(F.col("chance") * F.col("size"))).otherwise(0).cast("long").alias("part"))
+    return rows.select("id", "version", "size", "source_size", "target", (F.col("copies") + F.round("chance")).cast("long").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: each document as often as it is taken; one
-    taken in part holds its first words, joined by one space. Whole repeats of a row share
-    evenly, rounded, what the mix takes of them."""
-    plan = mix_sources(docs).groupBy("id", "version").agg(F.round(F.avg("copies")).cast("int").alias("copies"),
-                                                          F.max("part").cast("int").alias("part"))
-    plan = stored(plan.where("copies > 0 or part > 0"), "mix-plan")
+    """The mix itself, with the columns of ``docs``: each document, whole, as often as it is taken.
+    Whole repeats of a row share evenly, rounded, what the mix takes of them."""
+    plan = mix_sources(docs).groupBy("id", "version").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
+    plan = stored(plan.where("copies > 0"), "mix-plan")
     rows = keyed(docs, F.struct(*docs.columns).alias("row")).join(size_checked(plan, 32), ["id", "version"])
-    turns = F.sequence(F.when(F.col("part") > 0, 0).otherwise(1), F.col("copies"))
-    rows = rows.where("copies > 0 or part > 0").select("row", "part", F.explode(turns).alias("turn"))
-    words = F.filter(F.split("row.text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    text = F.when(F.col("turn") == 0, F.array_join(F.slice(words, 1, F.col("part")), " ")).otherwise(F.col("row.text"))
-    rows = rows.select("row.*", text.alias("__text"))
-    changed = {"text": F.col("__text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("__text") == F.col("text"), F.col("n_chars")).otherwise(F.length("__text")).cast(docs.schema["n_chars"].dataType)
-    return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the standard mix takes of every document."""
-    taken = F.col("copies") * F.col("size") + F.col("part")
     return mix_sources(documents(spark, folder)).select(
-        doc_id(), "size", "source_size", "target", taken.alias("taken"), "copies", "part")
+        doc_id(), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

@@ -112,22 +112,54 @@ def test_junk_lines_go_and_clean_text_stays(spark):
     same(found.collect(), [(1, clean, None), (2, clean, len(clean))])
 
 
-def test_mixing_meets_targets(docs, empty):
+def plain_targets(sizes: dict) -> dict:
+    """Targets of the sources by plain repetition: who would get over 3 times its size stops there, the rest share on."""
+    weight = {s: k % 3 + 1 for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    stopped: dict = {}
+    while True:
+        rest, shares = sum(sizes.values()) - sum(stopped.values()), sum(w for s, w in weight.items() if s not in stopped)
+        given = {s: rest * w / shares for s, w in weight.items() if s not in stopped}
+        over = [s for s, x in given.items() if x > 3 * sizes[s]]
+        if not over:
+            return stopped | given
+        stopped |= {s: 3 * sizes[s] for s in over}
+
+
+def test_mixing_meets_targets(spark, docs, rows, empty):
     found = mixing.mix_sources(docs).toPandas()
-    found["taken"] = found["copies"] * found["size"] + found["part"]
-    totals = found.groupby(["target", "source_size"])["taken"].sum()
-    assert (abs(totals - totals.index.get_level_values("target")) <= 2).all()
-    assert (found["taken"] <= 3 * found["size"]).all()
+    found["taken"] = found["copies"] * found["size"]
+    sizes: Counter = Counter()
+    for r in rows:
+        sizes[r[2]] += len(WORD.findall(r[1] or ""))
+    targets = {sizes[s]: t for s, t in plain_targets(sizes).items()}
+    totals = found.groupby(["source_size", "target"])["taken"].sum()
+    assert len(totals) == len(sizes)
+    for (size, target), taken in totals.items():
+        assert target == pytest.approx(targets[size]) and abs(taken - target) <= 60  # the smallest texts with many words have 60
+    assert (found["copies"] <= 3).all()
     again = mixing.mix_sources(docs.repartition(5)).toPandas()
-    assert sorted(found[["id", "version", "copies", "part"]].values.tolist()) == sorted(again[["id", "version", "copies", "part"]].values.tolist())
+    assert sorted(found[["id", "version", "copies"]].values.tolist()) == sorted(again[["id", "version", "copies"]].values.tolist())
     assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mixed_documents(empty).count() == 0
 
 
+def test_the_mix_holds_whole_documents(spark):
+    draw = random.Random(6)  # made-up texts with line breaks, one of them long
+    table = [(k, "\n".join(f"w{draw.randrange(99)}  x" for _ in range(draw.randint(5, 60) if k else 4000)), f"s{k % 3}", "clash") for k in range(900)]
+    found = mixing.mixed_documents(spark.createDataFrame(table, "doc_id long, text string, source string, __text string")).collect()
+    texts = {r[0]: r[1] for r in table}
+    assert all(r.text == texts[r.doc_id] for r in found) and max(Counter(r.doc_id for r in found).values()) <= 3
+    sizes = {s: sum(len(t.split()) for _, t, source, _ in table if source == s) for s in ("s0", "s1", "s2")}
+    for source, target in plain_targets(sizes).items():
+        assert sum(len(r.text.split()) for r in found if r.source == source) == pytest.approx(target, rel=0.005)
+
+
 def test_balanced_moves_keep_both_totals():
     size = np.random.default_rng(1).integers(1, 500, 300)
     after = mixing.settle(np.full(300, 0.37), size, np.random.default_rng(2))
     assert abs(after.sum() - 111) < 1e-6 and abs((after * size).sum() - 0.37 * size.sum()) < 1e-3
     assert ((after > 1e-6) & (after < 1 - 1e-6)).sum() <= 2
+    landed = mixing.land(after, size)
+    assert set(landed) <= {0, 1} and abs((landed * size).sum() - 0.37 * size.sum()) <= size.max() / 2
 
 
 def library_ids(text: str | None) -> list[int]:
@@ -158,6 +190,15 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
     assert [r.start for r in found] == (np.cumsum([r.n_tokens for r in found]) - [r.n_tokens for r in found]).tolist()
 
 
+def test_single_ids_from_stored_files(spark, docs, rows, tmp_path):
+    grammar.write_ids(docs, f"{tmp_path}/ids")
+    for key in (0, 9, 34, 35):
+        ids = [*library_ids(next(r[1] for r in rows if r[0] == key)), 2]
+        assert [grammar.stored_token(spark, f"{tmp_path}/ids", key, k) for k in (0, len(ids) // 2, len(ids) - 1)] == [ids[0], ids[len(ids) // 2], 2]
+        assert grammar.stored_token(spark, f"{tmp_path}/ids", key, len(ids)) is None
+    assert grammar.stored_token(spark, f"{tmp_path}/ids", 10 ** 6, 0) is None
+
+
 def test_grammar_gives_any_id():
     ids = np.tile([5, 6, 7, 5, 6, 2], 200).astype(np.uint32)
     symbols, rules = grammar.compress(ids, 100, 2)
