@@ -11,6 +11,7 @@ _CONTAINER = "OBJECT|ARRAY"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = (r"(?<=[\s:,\[])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[\s,}\]])")
 _MARK, _OTHER_CONTROL = "\x01", "\x02"
+_END_FIELD = "text_ends_here"
 
 
 def as_text(col: Column | str) -> Column:
@@ -18,16 +19,30 @@ def as_text(col: Column | str) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
-def _only_value(text: Column, kind: str, is_null=Column.isNull) -> Column:
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _last_but_one(pair: Column, end: Column, is_end) -> Column:
+    """The first of exactly two elements if the second is ``end``; ``transform`` names the array, so it is parsed once."""
+    only = F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & is_end(F.get(p, F.lit(1)), end), F.get(p, F.lit(0))))
+    return F.get(only, F.lit(0))
+
+
+def _end_mark(text: Column) -> Column:
+    """What follows a text to show where it ends: its own hash, which no text foresees."""
+    return F.hex(F.xxhash64(text))
+
+
+def _only_variant(text: Column, kind: str, is_end) -> Column:
     """The text read as exactly one JSON value of type ``kind``, else NULL.
 
     Spark's JSON reader stops after the first value, so text after it would go
     unnoticed. Read as the first of two elements of an array, the value must end
-    where the text ends. ``transform`` names the array, so it is parsed once.
+    where the text ends and the mark begins.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
-    only = F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & is_null(F.get(p, F.lit(1))), F.get(p, F.lit(0))))
-    return F.get(only, F.lit(0))
+    opening, closing = ("[", "]") if kind.startswith("array") else ("", "")
+    marked = F.concat(F.lit("["), text, F.lit(f',{opening}"'), _end_mark(text), F.lit(f'"{closing}]'))
+    return _last_but_one(F.from_json(marked, f"array<{kind}>", _STRICT), _end_mark(text), is_end)
 
 
 def _numbers_quoted(text: Column) -> Column:
@@ -46,17 +61,20 @@ def json_object(text: Column, schema: str, numbers_as_written: bool = False) ->
     With ``numbers_as_written``, string fields hold numbers as the text spells them
     (``4.50``, ``1e2``); Spark's reader would print them anew.
     """
-    return _only_value(_numbers_quoted(text) if numbers_as_written else text, f"struct<{schema}>")
+    text = _numbers_quoted(text) if numbers_as_written else text
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":"'), _end_mark(text), F.lit('"}]'))
+    pair = F.from_json(marked, f"array<struct<{schema}, {_END_FIELD} string>>", _STRICT)
+    return _last_but_one(pair, _end_mark(text), lambda last, end: last[_END_FIELD] == end)
 
 
 def json_array(text: Column) -> Column:
     """The elements of a JSON array as variants, or NULL when the text is anything else."""
-    return _only_value(text, "array<variant>")
+    return _only_variant(text, "array<variant>", lambda last, end: (F.size(last) == 1) & (F.try_variant_get(F.get(last, F.lit(0)), "$", "string") == end))
 
 
 def json_value(text: Column) -> Column:
     """The text as a variant, or NULL when it is not one JSON value."""
-    return _only_value(text, "variant", F.is_variant_null)
+    return _only_variant(text, "variant", lambda last, end: F.try_variant_get(last, "$", "string") == end)
 
 
 def is_container(variant: Column) -> Column:

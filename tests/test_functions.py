@@ -73,6 +73,7 @@ def test_only_whole_json_objects_are_decoded(spark):
     # Made-up messages, most of them broken on purpose.
     cases = [('{"city":"A"}', "A"), ('{"city":"A"} trailing', None), ("{'city':'A'}", None), ('{"city":"A"}{"city":"B"}', None),
              ('{"city":"A"}]', None), ('{"city":"A"', None), ("[1]", None), ("null", None), ("", None), (None, None),
+             ('{"city":"A","rating":NaN}', None), ('{"city":"A"},null] junk', None), ('{"city":"A"},{"text_ends_here":"0"}] x', None),
              ('{"city":"\x01"}', None), ('{"city":01}', None), ('{"city":"say \\"1, 2\\": 3 ","n":4}', 'say "1, 2": 3 ')]
     rows = [(k, text.encode() if text is not None else None, dt.datetime(2024, 1, 1)) for k, (text, _) in enumerate(cases)]
     raw = spark.createDataFrame(rows, "offset bigint, value binary, timestamp timestamp").withColumn("partition", F.lit(0))
@@ -90,8 +91,9 @@ def test_numbers_are_decoded_as_written(spark):
 
 def test_only_whole_json_arrays_are_feed_bodies(spark):
     # Made-up bodies: one with text after the array, one that repeats a key.
-    polls = spark.createDataFrame([(1, '[{"a":1}] junk'), (2, '[{"movieId":"1","movieId":"2"}, 5]'), (3, '{"a":1}'), (4, "[]")],
+    polls = spark.createDataFrame([(1, '[{"a":1}] junk'), (2, '[{"movieId":"1","movieId":"2"}, 5]'), (3, '{"a":1}'), (4, "[]"),
+                                   (5, '[{"movieId":"1"}],null] x'), (6, '[{"movieId":"1","longitude":NaN}]')],
                                   "poll_id bigint, body string").withColumn("fetched_at", F.lit(dt.datetime(2024, 1, 1)))
     assert [(r.poll_id, r.elem_index, r.movieId) for r in explode_feed(polls).collect()] == [(2, 0, "2")]
     bad = feed_row_reasons(polls).where("elem_index IS NULL").collect()
-    assert sorted(r.poll_id for r in bad) == [1, 3]
+    assert sorted(r.poll_id for r in bad) == [1, 3, 5, 6]
