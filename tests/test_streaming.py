@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from geopulse.operators import quality
@@ -316,12 +317,22 @@ def test_enrich_restart_publishes_nothing_twice(spark, sf0001):
     assert published == jobs.enrich_feed_job(spark, sf0001).count()
 
 
-def test_failed_batch_is_written_again_and_a_complete_one_is_kept(spark, tmp_path):
+@pytest.mark.parametrize("stopped", ["before its files", "between files and move", "after the move"])
+def test_a_batch_stopped_at_any_point_is_there_once(spark, tmp_path, monkeypatch, stopped):
+    """The first attempt is made to fail at one point of the write; the retry must leave every row once."""
     from geopulse.sources.topics import write_batch
 
-    folder = tmp_path / "batch=0"
-    folder.mkdir()  # what a failed write leaves behind
-    write_batch(spark.range(5), str(folder))
-    assert spark.read.parquet(str(folder)).count() == 5
-    write_batch(spark.range(5), str(folder))
-    assert spark.read.parquet(str(folder)).count() == 5
+    folder, rows = f"{tmp_path}/topic/batch=0", spark.range(100).repartition(4)
+    if stopped == "before its files":
+        broken = rows.select(F.when(F.col("id") == 50, F.raise_error("made up for the test").cast("long")).otherwise(F.col("id")).alias("id"))
+        with pytest.raises(Exception, match="made up for the test"):
+            write_batch(broken, folder)
+    elif stopped == "between files and move":
+        rows.write.parquet(f"{tmp_path}/topic/_attempts/batch=0-stopped")
+    else:
+        write_batch(rows, folder)
+    write_batch(rows, folder)
+    write_batch(spark.range(7), f"{tmp_path}/topic/batch=1")
+    found = spark.read.parquet(f"{tmp_path}/topic")
+    assert found.groupBy("batch").count().orderBy("batch").collect() == [(0, 100), (1, 7)]
+    assert found.where("batch = 0").select("id").distinct().count() == 100
