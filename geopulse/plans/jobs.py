@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.config import prepare_session
-from geopulse.operators import alerts, analytics, counts, feed, geo_reports, quality, serving, spatial
+from geopulse.config import checkpoint_root, prepare_session
+from geopulse.operators import alerts, analytics, audit, counts, coverage, feed, forecast, geo_reports, quality, serving, spatial
 from geopulse.operators import regions as region_ops
 from geopulse.operators.decode import (aggregate_message_reasons, decode_aggregates, decode_ratings,
                                        raw_message_reasons)
@@ -22,6 +22,8 @@ from geopulse.sources.tables import read_table, table_path
 # Moments used by the point-in-time reports when no other is given.
 FRESHNESS_AS_OF = dt.datetime(2024, 3, 15)
 SERVING_AS_OF = dt.datetime(2024, 2, 20, 12, 0)
+HISTORY_FROM = dt.datetime(2024, 2, 1)
+FORECAST_FROM = dt.datetime(2024, 3, 8)
 SERIES_START = dt.datetime(2024, 2, 4, 14, 0)
 SERIES_END = dt.datetime(2024, 2, 4, 15, 0)
 
@@ -434,3 +436,34 @@ def overlapping_region_groups_job(spark: SparkSession, folder: str) -> DataFrame
     """Usable regions grouped by chain-overlapping boxes."""
     (regions,) = _tables(spark, folder, "regions")
     return geo_reports.overlapping_region_groups(regions)
+
+
+# Audits and forecasts
+
+
+def reconcile_served_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose landed count differs from a recount of the raw topic, or that only one side has."""
+    return audit.reconcile_served_counts(_raw(spark, folder), _landed(spark, folder))
+
+
+def payload_field_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types that raw messages really carry."""
+    return audit.payload_field_profile(_raw(spark, folder))
+
+
+def alert_flapping_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows that alert again after their deduplication state expired."""
+    checkpoint_root(spark)
+    return alerts.alert_flapping(_changelog(spark, folder))
+
+
+def forecast_hourly_messages_job(spark: SparkSession, folder: str, cutoff: dt.datetime = FORECAST_FROM,
+                                 since: dt.datetime = HISTORY_FROM) -> DataFrame:
+    """Hourly messages expected per known city in the week from ``cutoff`` on, next to those that came."""
+    return forecast.forecast_hourly_messages(_raw(spark, folder), cutoff, since)
+
+
+def region_coverage_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Area inside the regions' bounding boxes that no region covers."""
+    (regions,) = _tables(spark, folder, "regions")
+    return coverage.region_coverage_gaps(regions)
