@@ -28,7 +28,8 @@ END = 1
 DIMENSIONS = 3
 CURVE_BITS = 16  # per dimension
 BUCKETS = 512
-SLICE = 8 << 20
+SLICE = 2 << 20  # bytes of text encoded at once
+SLICE_ROWS = 1 << 12
 
 
 def hilbert_key(places: np.ndarray, bits: int) -> np.ndarray:
@@ -78,7 +79,7 @@ def pack(docs: DataFrame, length: int = LENGTH, end: int = END, vocabulary: str
         coder = encoder(vocabulary, folder)
         small = np.uint16 if coder.size <= 1 << 16 else np.uint32
         for batch in batches:
-            for begin, stop in slices(batch.column("text"), SLICE):
+            for begin, stop in slices(batch.column("text"), SLICE, SLICE_ROWS):
                 ids, bounds = coder.encode(batch.column("text")[begin:stop], end)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id")[begin:stop], batch.column("version")[begin:stop], pa.array(curve_keys(ids, bounds)),
