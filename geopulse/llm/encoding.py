@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from geopulse.llm.words import Texts
 
-_KEPT_PIECES = 1_000_000
+_KEPT_PIECES = 500_000
 _UNCOMMON_SPACE = r"[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200D}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
