@@ -61,8 +61,8 @@ def json_object(text: Column, schema: str, numbers_as_written: bool = False) ->
     With ``numbers_as_written``, string fields hold numbers as the text spells them
     (``4.50``, ``1e2``); Spark's reader would print them anew.
     """
-    text = _numbers_quoted(text) if numbers_as_written else text
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":"'), _end_mark(text), F.lit('"}]'))
+    read = _numbers_quoted(text) if numbers_as_written else text
+    marked = F.concat(F.lit("["), read, F.lit(f',{{"{_END_FIELD}":"'), _end_mark(text), F.lit('"}]'))
     pair = F.from_json(marked, f"array<struct<{schema}, {_END_FIELD} string>>", _STRICT)
     return _last_but_one(pair, _end_mark(text), lambda last, end: last[_END_FIELD] == end)
 
