@@ -24,6 +24,7 @@ candidate in priority order names the point; with none it gets the default.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,24 +101,26 @@ def build_region_index(regions: DataFrame, band_height: float = BAND_HEIGHT,
 _INDEXES: dict = {}
 
 
-def region_index_for(spark: SparkSession, path: str, refresh: bool = False, **options) -> RegionIndex:
+def region_index_for(spark: SparkSession, path: str, refresh: bool = False,
+                     prepare: Callable[[DataFrame], DataFrame] | None = None, **options) -> RegionIndex:
     """The band index of the boundary table stored at ``path``, built once per Spark
     application and reused while the table consists of the same files.
 
     Every job and every micro-batch that tags points against the same boundaries
     shares one cached index instead of parsing the boundaries again. A file with
     another name, size or modification time makes it a new table, which is indexed
-    again; ``refresh=True`` does so in any case.
+    again; ``refresh=True`` does so in any case. ``prepare`` turns a table of another
+    form into one of boundaries.
     """
     regions = spark.read.parquet(path)
     files = regions.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     version = tuple(sorted(map(tuple, files.collect())))
-    key = (spark.sparkContext.applicationId, path, version, tuple(sorted(options.items())))
+    key = (spark.sparkContext.applicationId, path, version, prepare, tuple(sorted(options.items())))
     index = None if refresh else _INDEXES.get(key)
     if index is None:
         for old in [k for k in _INDEXES if k[:2] == key[:2]]:
             _INDEXES.pop(old).cells.unpersist()
-        index = _INDEXES[key] = build_region_index(regions, **options)
+        index = _INDEXES[key] = build_region_index(prepare(regions) if prepare else regions, **options)
     return index
 
 
@@ -144,25 +147,31 @@ def covers(edges: Column, x: Column, y: Column) -> Column:
     return (count < 0) | (count % 2 == 1)
 
 
-def tag_regions(points: DataFrame, index: RegionIndex, lon: str = "longitude", lat: str = "latitude",
-                out: str = "city", default: str | None = UNKNOWN) -> DataFrame:
-    """Left-join every point to the first region (lowest priority) that covers it.
-
-    Exactly one output row per input row, with column ``out`` holding the region
-    name or ``default`` (NULL coordinates never match). Works on batch and on
-    streaming points; the index side is static.
-    """
+def covering(points: DataFrame, index: RegionIndex, lon: str = "longitude", lat: str = "latitude") -> tuple[DataFrame, Column]:
+    """The points with their cell's ``candidates``, and the expression of those that cover a point, in order of priority."""
     band, col = _cell_keys(F.col(lon), F.col(lat), index.band_height, index.column_width)
     keyed = points.withColumn("_band", band).withColumn("_col", col)
     cells = index.cells.withColumnRenamed("band", "_band").withColumnRenamed("col", "_col")
     if index.broadcast:
         cells = F.broadcast(cells)
-    joined = keyed.join(cells, ["_band", "_col"], "left")
+    joined = keyed.join(cells, ["_band", "_col"], "left").drop("_band", "_col")
     x, y = F.col(lon), F.col(lat)
     hits = F.filter(
         F.coalesce(F.col("candidates"), F.array().cast(index.cells.schema["candidates"].dataType)),
         lambda c: x.between(c["min_x"], c["max_x"]) & y.between(c["min_y"], c["max_y"]) & covers(c["edges"], x, y))
+    return joined, hits
+
+
+def tag_regions(points: DataFrame, index: RegionIndex, lon: str = "longitude", lat: str = "latitude",
+                out: str = "city", default: str | None = UNKNOWN) -> DataFrame:
+    """Left-join every point to the first region (lowest priority) that covers it.
+
+    Exactly one output row per input row, with column ``out`` holding the region
+    name or ``default`` (NULL coordinates never match). Works on batch and on
+    streaming points; the index side is static.
+    """
+    joined, hits = covering(points, index, lon, lat)
     label = F.get(hits, 0)["name"]
     if default is not None:
         label = F.coalesce(label, F.lit(default))
-    return joined.withColumn(out, label).drop("_band", "_col", "candidates")
+    return joined.withColumn(out, label).drop("candidates")

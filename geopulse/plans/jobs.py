@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.config import checkpoint_root, prepare_session
-from geopulse.operators import alerts, analytics, audit, counts, coverage, feed, forecast, geo_reports, quality, serving, spatial
+from geopulse.operators import (alerts, analytics, audit, counts, coverage, feed, forecast, geo_reports, health, history, quality,
+                                serving, spatial)
 from geopulse.operators import regions as region_ops
 from geopulse.operators.decode import (aggregate_message_reasons, decode_aggregates, decode_ratings,
                                        raw_message_reasons)
@@ -467,3 +468,15 @@ def region_coverage_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Area inside the regions' bounding boxes that no region covers."""
     (regions,) = _tables(spark, folder, "regions")
     return coverage.region_coverage_gaps(regions)
+
+
+def stage_health_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What every stage received and could not read in each hour, and where the flow stalled."""
+    return health.stage_health_hourly(*_tables(spark, folder, "feed_polls", "raw_messages", "aggregate_messages", "landed_aggregates"))
+
+
+def explain_tag_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Why stored cities disagree with the boundaries: changed later, outdated when tagged, or tagged wrongly."""
+    raw, versions = _tables(spark, folder, "raw_messages", "region_history")
+    index = spatial.region_index_for(spark, table_path(folder, "region_history"), prepare=history.region_versions)
+    return history.explain_tag_drift(raw, versions, index)
