@@ -11,9 +11,11 @@ them and kept for the life of the worker.
 
 A slice of texts is cut into equal chunks that advance together, one character of every
 chunk at a time. No piece runs over the start of a word, so a chunk that holds a word
-start maps every entry state to the same exit state, and the scan over the chunks' state
-maps resolves the heads of all such chunks in one round. Only chunks inside one long word
-wait for the chunk before them.
+start maps every entry state to the same exit state. Chunks inside one long word get maps
+from entry state to exit state and token count, equal chunks a common one. A scan composes
+these maps; entry states that it meets for the first time are followed through all their
+chunks together, after which it runs again. Most chunks forget their entry state, so very
+long unbroken texts take a few such rounds.
 
 Null and empty texts have no tokens; repeated rows are counted alike.
 """
@@ -143,6 +145,31 @@ class Transducer:
             wrong = wrong[found[wrong] != keys[wrong]]
         return values >> 8, (values & 255) - 64
 
+    def _cross_words(self, grid: np.ndarray, inner: np.ndarray, states: np.ndarray, totals: np.ndarray) -> None:
+        """Sets the exit states and token counts of the chunks ``inner``, which lie inside one word each."""
+        contents: dict[bytes, int] = {}
+        kinds = [contents.setdefault(grid[chunk].tobytes(), len(contents)) for chunk in inner]
+        samples = np.zeros(len(contents), np.int64)
+        samples[kinds] = inner
+        fresh = self._number(("", ((0, None, 0),)))
+        maps: list[dict[int, tuple[int, int]]] = [{} for _ in contents]
+        asked = {(kind, fresh) for kind in kinds}
+        while asked:
+            pairs = np.array(sorted(asked))
+            current, count = pairs[:, 1].astype(np.int32), np.zeros(len(pairs), np.int64)
+            for codes in np.ascontiguousarray(grid[samples[pairs[:, 0]]].T):
+                current, change = self.step(current, codes)
+                count += change
+            for (kind, entry), *found in zip(pairs.tolist(), current.tolist(), count.tolist(), strict=True):
+                maps[kind][entry] = tuple(found)
+            asked = set()
+            for chunk, kind in zip(inner.tolist(), kinds, strict=True):
+                entry = int(states[chunk - 1])
+                if entry not in maps[kind]:
+                    asked.add((kind, entry))
+                    entry = fresh  # most likely the exit is the same
+                states[chunk], totals[chunk] = maps[kind][entry]
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         if self._held > _MOST_TRANSITIONS:
@@ -168,20 +195,18 @@ class Transducer:
         for k in range(CHUNK):
             states, changes[k] = self.step(states, columns[k])
         opens = np.where((grid == _WORD_START).any(1), (grid == _WORD_START).argmax(1), CHUNK)  # length of each chunk's head
-        waiting = np.flatnonzero(opens > 0)
-        while len(waiting):
-            ready = waiting[states[waiting - 1] != _OUTSIDE]
-            now, current = ready, states[ready - 1]
-            for k in range(CHUNK):
-                going = opens[now] > k
-                now, current = now[going], current[going]
-                if not len(now):
-                    break
-                current, changes[k, now] = self.step(current, columns[k, now])
-            states[now] = current  # chunks inside one long word
-            waiting = np.setdiff1d(waiting, ready, assume_unique=True)
+        totals = np.zeros(chunks, np.int64)
+        self._cross_words(grid, np.flatnonzero(opens == CHUNK), states, totals)
+        now = np.flatnonzero((opens > 0) & (opens < CHUNK))
+        current = states[now - 1]
+        for k in range(CHUNK):
+            going = opens[now] > k
+            now, current = now[going], current[going]
+            if not len(now):
+                break
+            current, changes[k, now] = self.step(current, columns[k, now])
         sums = np.concatenate([[0], np.cumsum(changes.T.reshape(-1)[:len(codes)], dtype=np.int64)])
-        return np.diff(sums[bounds])
+        return np.diff(sums[bounds] + np.concatenate([[0], np.cumsum(totals)])[-(-bounds // CHUNK)])
 
 
 @lru_cache(maxsize=1)
