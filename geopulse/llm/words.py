@@ -35,7 +35,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(20, int(size).bit_length()))
+    step = SLICE_BYTES + 4096  # one step serves every slice but those of a longer document
+    return _powers(-(-int(size) // step) * step)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
