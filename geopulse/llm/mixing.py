@@ -121,7 +121,7 @@ def settle(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) ->
 def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The last chances as 0 or 1, with the sum of ``chance * size`` as close to what it was as can be."""
     left = np.flatnonzero((chance > SETTLED) & (chance < 1 - SETTLED))
-    choices = np.array(list(product((0, 1), repeat=len(left)))).reshape(-1, len(left))
+    choices = np.array(list(product((0, 1), repeat=len(left))))
     best = np.abs(choices @ size[left] - chance[left] @ size[left]).argmin()
     chance = chance.copy()
     chance[left] = choices[best]
