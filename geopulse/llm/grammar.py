@@ -40,12 +40,15 @@ _SPREAD = np.uint32(0x9E3779B1)
 
 def _places(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the sorted pairs ``chosen`` stand in ``pairs``, and which one it is."""
-    marks = np.zeros(1 << 20, bool)
-    marks[(chosen * _SPREAD) >> np.uint32(12)] = True
-    at = np.flatnonzero(marks[(pairs * _SPREAD) >> np.uint32(12)])
-    found = pairs[at]
-    number = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
-    same = chosen[number] == found
+    slots = np.full(1 << 20, -1, np.int16)
+    slots[(chosen * _SPREAD) >> np.uint32(12)] = np.arange(len(chosen))
+    held = slots[(pairs * _SPREAD) >> np.uint32(12)]
+    at = np.flatnonzero(held >= 0)
+    found, number = pairs[at], held[at].astype(np.int64)
+    other = np.flatnonzero(chosen[number] != found)  # not chosen, or in the slot of another chosen pair
+    number[other] = np.minimum(np.searchsorted(chosen, found[other]), len(chosen) - 1)
+    same = np.ones(len(at), bool)
+    same[other] = chosen[number[other]] == found[other]
     return at[same], number[same]
 
 
