@@ -1,9 +1,10 @@
 """Keeping stored tables current: keyed upserts, partition backfills and retention.
 
-A stored table is a folder with ``rows/run=<name>``, one folder for each write, and
-``log``, which says what each finished write stands for. Readers follow the log, so a
-write that failed half-way is never seen and can simply be made again, and nothing stored
-is rewritten or deleted. One writer at a time may change a table.
+Stored tables are external catalog tables, partitioned by day. A change writes the new
+rows of the days it touches to a new folder and then points the catalog's partitions at
+it. Readers of a day see its old rows or its new ones; a write that fails half-way can
+simply be made again, and other days are neither read nor written. Replaced files stay
+until the storage's own expiry. One writer at a time may change a table.
 """
 
 from __future__ import annotations
@@ -11,11 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from geopulse.config import checkpoint_root
 from geopulse.functions.json import as_text
 from geopulse.operators.decode import decode_aggregates
 from geopulse.operators.serving import first_kept_date
@@ -23,7 +23,9 @@ from geopulse.schemas import RETENTION_DAYS
 
 WINDOW_COUNT_COLUMNS = ["key", "city", "window_start", "window_end", "ratings_per_minute", "partition", "offset",
                         "updated_at"]
-LOG_SCHEMA = "version bigint, run string, date date"
+UPSERT_SCHEMA = ("deleted boolean, key string, city string, window_start string, window_end string, ratings_per_minute bigint, "
+                 "partition int, offset bigint, updated_at timestamp, day string")
+NO_DAY = "none"  # partition of keys that name no day
 
 
 def changelog_upserts(messages: DataFrame) -> DataFrame:
@@ -37,74 +39,74 @@ def changelog_upserts(messages: DataFrame) -> DataFrame:
     return dec.groupBy("key").agg(F.max_by(row, order).alias("r")).select("key", "r.*")
 
 
-def merge_window_counts(existing: DataFrame | None, messages: DataFrame) -> DataFrame:
-    """Apply a batch of changelog messages to a table keyed by message key.
+def merge_rows(existing: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest row of every key of the stored rows and the changes.
 
-    The latest message per key wins (a later replay wins even with a lower count);
-    a NULL value deletes the key. Deleted keys stay as rows marked ``deleted``, so that
-    older messages applied again don't bring them back. Rows of the existing table
-    compete by their ``updated_at``: applying the same messages again changes nothing.
+    The latest message per key wins (a later replay wins even with a lower count). Deleted
+    keys stay as rows marked ``deleted``, so that older messages applied again don't bring
+    them back, and applying the same messages again changes nothing.
     """
-    changes = changelog_upserts(messages).select("deleted", *WINDOW_COUNT_COLUMNS)
-    if existing is None:
-        return changes
-    row = F.struct("deleted", *WINDOW_COUNT_COLUMNS[1:])
+    row = F.struct(*(c for c in changes.columns if c != "key"))
     order = F.struct("updated_at", "partition", "offset")
-    return (changes.unionByName(existing.select("deleted", *WINDOW_COUNT_COLUMNS))
+    return (changes.unionByName(existing.select(*changes.columns))
                    .groupBy("key").agg(F.max_by(row, order).alias("r")).select("key", "r.*"))
 
 
-def _log(spark: SparkSession, path: str) -> DataFrame:
-    """The finished writes of the table at ``path``; none where there is no table yet."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LOG_SCHEMA)
+def create_dated_table(spark: SparkSession, table: str, schema: str, path: str, by: str = "date") -> None:
+    """Register an empty external table at ``path``, partitioned by the column ``by``; an existing one stays as it is."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet PARTITIONED BY ({by}) LOCATION '{path}'")
 
 
-def _finish(spark: SparkSession, path: str, run: str, dates: Column) -> None:
-    """Log a write as the newest one for each of the dates."""
-    version = _log(spark, path).agg(F.coalesce(F.max("version") + 1, F.lit(0))).first()[0]
-    entry = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(run).alias("run"),
-                                  F.explode(dates).alias("date"))
-    entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
+def _partitions(spark: SparkSession, table: str) -> set[str]:
+    return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
 
-def _new_run() -> str:
-    return f"r{uuid.uuid4().hex}"
+def replace_partitions(rows: DataFrame, table: str, by: str, days: list[str]) -> None:
+    """Make ``rows`` the whole content of the given partitions of an external table.
 
-
-def upsert_window_counts(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
-    """Merge changelog messages into the keyed table stored at ``path``; returns the
-    table as it is afterwards, without the keys that are deleted."""
-    last = _log(spark, path).agg(F.max_by("run", "version")).first()[0]
-    existing = spark.read.parquet(f"{path}/rows/run={last}") if last else None
-    run = _new_run()
-    merged = merge_window_counts(existing, messages)
-    merged.write.parquet(f"{path}/rows/run={run}")
-    _finish(spark, path, run, F.array(F.lit(None).cast("date")))
-    stored = spark.read.schema(merged.schema).parquet(f"{path}/rows/run={run}")
-    return stored.where(~F.col("deleted")).select(*WINDOW_COUNT_COLUMNS)
-
-
-def replace_date_partitions(df: DataFrame, path: str, first: dt.date, last: dt.date) -> None:
-    """Replace the days from ``first`` to ``last`` of the table at ``path``, partitioned by
-    ``date``. A day without rows in ``df`` is empty afterwards; other days stay as they were."""
-    run, days = _new_run(), [F.lit(first), F.lit(last)]
-    df.where(F.col("date").between(*days)).write.partitionBy("date").parquet(f"{path}/rows/run={run}")
-    _finish(df.sparkSession, path, run, F.sequence(*days))
-
-
-def read_date_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows of a table written by :func:`replace_date_partitions`.
-
-    The newest write of each day, one log row a day, selects the folders that are read.
+    A day without rows loses its partition. Only names of days pass through the driver.
+    """
+    spark = rows.sparkSession
+    description = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name IN ('Type', 'Location')")
+    about = {row.col_name: row.data_type for row in description.collect()}
+    if about["Type"] != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table; replacing its partitions would delete their files")
+    folder = f"{about['Location']}/run={uuid.uuid4().hex}"
+    rows.where(F.col(by).cast("string").isin(days)).write.partitionBy(by).parquet(folder)
+    written = {row[0] for row in spark.read.schema(rows.schema).parquet(folder).select(F.col(by).cast("string")).distinct().collect()}
+    known = _partitions(spark, table)
+    for day in days:
+        partition = f"PARTITION ({by} = '{day}')"
+        if day not in written:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+        elif day in known:
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}/{by}={day}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION '{folder}/{by}={day}'")
+
+
+def upsert_window_counts(spark: SparkSession, messages: DataFrame, table: str) -> DataFrame:
+    """Merge changelog messages into a keyed table of ``UPSERT_SCHEMA``, partitioned by ``day``;
+    returns the table as it is afterwards, without the keys that are deleted.
+
+    The day is part of a key's text, so all messages of a key meet in one partition, a
+    deletion without a value among them, and only days with messages are rewritten.
     """
-    newest = _log(spark, path).groupBy("date").agg(F.max_by("run", "version").alias("run"))
-    rows = spark.read.schema(StructType([*schema.fields]).add("run", "string")).parquet(f"{path}/rows")
-    return rows.join(F.broadcast(newest), ["date", "run"], "left_semi").select(*schema.names)
+    checkpoint_root(spark)
+    day = F.coalesce(F.regexp_extract("key", r"(\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2}$", 1), F.lit(""))
+    day = F.when(day == "", NO_DAY).otherwise(day)
+    changes = changelog_upserts(messages).withColumn("day", day).checkpoint()
+    days = sorted(row.day for row in changes.select("day").distinct().collect())
+    merged = merge_rows(spark.table(table).where(F.col("day").isin(days)), changes)
+    replace_partitions(merged, table, "day", days)
+    return spark.table(table).where(~F.col("deleted")).select(*WINDOW_COUNT_COLUMNS)
+
+
+def replace_date_partitions(df: DataFrame, table: str, first: dt.date, last: dt.date) -> None:
+    """Replace the days from ``first`` to ``last`` of a table partitioned by ``date``. A day
+    without rows in ``df`` is empty afterwards; other days stay as they were."""
+    days = [(first + dt.timedelta(days=k)).isoformat() for k in range((last - first).days + 1)]
+    replace_partitions(df, table, "date", days)
 
 
 def drop_expired_partitions(spark: SparkSession, table: str, as_of: dt.datetime,

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -21,40 +22,46 @@ def _scratch() -> str:
     return tempfile.mkdtemp(prefix="geopulse-tables-")
 
 
+def _dated_table(spark, schema, by="date"):
+    name = f"checked_{uuid.uuid4().hex[:8]}"
+    maintenance.create_dated_table(spark, name, schema, os.path.join(_scratch(), name), by)
+    return name
+
+
 def test_backfill_replaces_only_days_in_range(spark, sf001):
-    path = os.path.join(_scratch(), "counts")
+    table = _dated_table(spark, "city string, window_start timestamp, ratings_per_minute bigint, date date")
     old = spark.createDataFrame([("X", dt.datetime(2024, 2, 1, 0, 0), 7, dt.date(2024, 2, 1)),
                                  ("X", dt.datetime(2024, 2, 11, 0, 0), 999, dt.date(2024, 2, 11))],
                                 "city string, window_start timestamp, ratings_per_minute bigint, date date")
-    maintenance.replace_date_partitions(old, path, dt.date(2024, 2, 1), dt.date(2024, 2, 11))
+    maintenance.replace_date_partitions(old, table, dt.date(2024, 2, 1), dt.date(2024, 2, 11))
     days = dt.date(2024, 2, 10), dt.date(2024, 2, 12)
     rows = backfill_window_counts(read_table(spark, sf001, "raw_messages"), *days)
-    maintenance.replace_date_partitions(rows, path, *days)
-    first = maintenance.read_date_partitions(spark, path, rows.schema).collect()
-    maintenance.replace_date_partitions(rows, path, *days)
-    again = maintenance.read_date_partitions(spark, path, rows.schema).collect()
+    maintenance.replace_date_partitions(rows, table, *days)
+    first = spark.table(table).collect()
+    maintenance.replace_date_partitions(rows, table, *days)
+    again = spark.table(table).collect()
     assert sorted(map(repr, first)) == sorted(map(repr, again))
-    table = maintenance.read_date_partitions(spark, path, rows.schema)
+    table = spark.table(table)
     assert table.where(F.col("date") == dt.date(2024, 2, 1)).count() == 1
     assert table.where(F.col("ratings_per_minute") == 999).count() == 0
     assert table.where(F.col("date").between(dt.date(2024, 2, 10), dt.date(2024, 2, 12))).count() == rows.count()
 
 
 def test_backfill_empties_days_without_rows(spark):
-    path = os.path.join(_scratch(), "counts")
+    table = _dated_table(spark, "city string, n bigint, date date")
     days = dt.date(2024, 2, 1), dt.date(2024, 2, 2)
     rows = spark.createDataFrame([("X", 7, days[0]), ("X", 8, days[1])], "city string, n bigint, date date")
 
     def stored():
-        return sorted(r.n for r in maintenance.read_date_partitions(spark, path, rows.schema).collect())
+        return sorted(r.n for r in spark.table(table).collect())
 
-    maintenance.replace_date_partitions(rows.limit(0), path, *days)
+    maintenance.replace_date_partitions(rows.limit(0), table, *days)
     assert stored() == []
-    maintenance.replace_date_partitions(rows, path, *days)
+    maintenance.replace_date_partitions(rows, table, *days)
     assert stored() == [7, 8]
-    maintenance.replace_date_partitions(rows.limit(0), path, days[1], days[1])
+    maintenance.replace_date_partitions(rows.limit(0), table, days[1], days[1])
     assert stored() == [7]
-    maintenance.replace_date_partitions(rows, path, days[1], days[1])
+    maintenance.replace_date_partitions(rows, table, days[1], days[1])
     assert stored() == [7, 8]
 
 
@@ -75,19 +82,41 @@ def test_upsert_applies_latest_message_and_deletes(spark):
                                ("A|k2", None, 0, 4, 4),
                                ("A|k3", {**v, "ratings_per_minute": 30}, 1, 1, 5),
                                ("A|k3", {**v, "ratings_per_minute": 4}, 1, 2, 6)])
-    path = os.path.join(_scratch(), "window_counts")
-    table = maintenance.upsert_window_counts(spark, first, path).collect()
+    name = _dated_table(spark, maintenance.UPSERT_SCHEMA, by="day")
+    table = maintenance.upsert_window_counts(spark, first, name).collect()
     assert {r.key: r.ratings_per_minute for r in table} == {"A|k1": 9, "A|k3": 4}
-    again = maintenance.upsert_window_counts(spark, first, path).collect()
+    again = maintenance.upsert_window_counts(spark, first, name).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, table))
     later = _changelog(spark, [("A|k1", None, 0, 9, 10), ("A|k4", {**v, "ratings_per_minute": 1}, 0, 10, 11)])
-    merged = {r.key: r.ratings_per_minute for r in maintenance.upsert_window_counts(spark, later, path).collect()}
+    merged = {r.key: r.ratings_per_minute for r in maintenance.upsert_window_counts(spark, later, name).collect()}
     assert merged == {"A|k3": 4, "A|k4": 1}
     # Old messages applied again don't bring a deleted key back.
-    replayed = {r.key: r.ratings_per_minute for r in maintenance.upsert_window_counts(spark, first, path).collect()}
+    replayed = {r.key: r.ratings_per_minute for r in maintenance.upsert_window_counts(spark, first, name).collect()}
     assert replayed == merged
 
 
+def test_upsert_rewrites_only_days_with_messages(spark):
+    name = _dated_table(spark, maintenance.UPSERT_SCHEMA, by="day")
+    v = {"window_start": "2024-01-01T00:00:00.000Z", "window_end": "2024-01-01T00:01:00.000Z", "city": "A"}
+    days = [f"A|2024-01-0{k} 00:00:00" for k in (1, 2)]
+    keys = [*days, "A", "B|2024-01-01 00:00:00"]
+    maintenance.upsert_window_counts(spark, _changelog(spark, [(k, {**v, "ratings_per_minute": 5}, 0, n, n) for n, k in enumerate(keys)]), name)
+
+    def files():
+        rows = spark.table(name).select("day", F.input_file_name().alias("file")).distinct().collect()
+        return {day: {r.file for r in rows if r.day == day} for day in ("2024-01-01", "2024-01-02", "none")}
+
+    before = files()
+    # A deletion carries no value: its day comes from the key.
+    table = maintenance.upsert_window_counts(spark, _changelog(spark, [(days[0], None, 0, 9, 9)]), name)
+    assert {r.key for r in table.collect()} == {days[1], "A", "B|2024-01-01 00:00:00"}
+    after = files()
+    assert not before["2024-01-01"] & after["2024-01-01"]
+    assert all(before[day] == after[day] and after[day] for day in ("2024-01-02", "none"))
+    empty = maintenance.upsert_window_counts(spark, _changelog(spark, []), name)
+    assert empty.count() == 3 and files() == after
+
+
 def test_landing_restart_lands_each_message_once(spark, sf0001):
     scratch = _scratch()
     src = os.path.join(scratch, "changelog")
