@@ -13,7 +13,7 @@ length and digest.
 
 A null html is an empty payload. Rows without ``page_id`` get records of their own and
 are never referred to when another page has the same payload. Whole repeats of a row are
-written and read one by one.
+written and read one by one; revisits of such a page name the page but no single record.
 """
 
 from __future__ import annotations
@@ -68,16 +68,22 @@ def _head(kind: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join(["WARC/1.1", f"WARC-Type: {kind}", *(f"{k}: {v}" for k, v in fields.items() if v is not None)]).encode() + _END
 
 
-def page_records(row: int, page: int | None, url: str | None, payload: bytes, origin: int | None, segment: int = SEGMENT) -> list[bytes]:
-    """The records of one page, without the blank lines that end them."""
-    name = f"<urn:page:{row}>"
+def page_records(row: int, page: int | None, url: str | None, payload: bytes, origin: int | None, segment: int = SEGMENT,
+                 alone: bool = False) -> list[bytes]:
+    """The records of one page, without the blank lines that end them.
+
+    ``origin`` is the page that has the payload, for a revisit. ``alone`` says that just one row has that page and payload:
+    its record is named after both, so that revisits can refer to it.
+    """
+    shared = f"<urn:page-id:{page if origin is None else origin}:{digest(payload)}>" if alone else None
+    name = shared if shared and origin is None else f"<urn:page:{row}>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     common = {"WARC-Record-ID": name, "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": re.sub(r"[\x00-\x20]", "%20", url or "about:blank"),
               "WARC-Payload-Digest": f"sha1:{digest(payload)}", "X-Page-ID": page}
     if origin is not None:
         block = http + b"Content-Length: %d\r\n\r\n" % len(payload)
         return [_head("revisit", common | {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                                           "WARC-Refers-To": f"<urn:page-id:{origin}>", "Content-Length": len(block)}) + block]
+                                           "WARC-Refers-To": shared, "X-Refers-To-Page-ID": origin, "Content-Length": len(block)}) + block]
     block = http + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[k:k + segment] for k in range(0, len(block), segment)]
     if len(parts) == 1:
@@ -85,7 +91,7 @@ def page_records(row: int, page: int | None, url: str | None, payload: bytes, or
     out = [_head("response", common | {"WARC-Segment-Number": 1, "Content-Length": len(parts[0])}) + parts[0]]
     for number, part in enumerate(parts[1:], 2):
         total = len(block) if number == len(parts) else None
-        out.append(_head("continuation", {"WARC-Record-ID": f"<urn:page:{row}:{number}>", "WARC-Date": common["WARC-Date"], "WARC-Segment-Origin-ID": name,
+        out.append(_head("continuation", {"WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Date": common["WARC-Date"], "WARC-Segment-Origin-ID": name,
                                           "WARC-Segment-Number": number, "WARC-Segment-Total-Length": total, "Content-Length": len(part)}) + part)
     return out
 
@@ -94,18 +100,20 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = LEAST_REVIS
     """Write one record per row of ``page_id``, ``url`` and ``html``."""
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce(F.encode("html", "utf-8"), F.lit(b"")).alias("payload"))
     key = F.sha1("payload").alias("content")
-    copies = pages.where(F.octet_length("payload") >= least_revisit).groupBy(key).agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("pages"))
-    copies = stored(copies.where("pages > 1").select("content", "first_id"), "warc-copies")
+    same = pages.where(F.octet_length("payload") >= least_revisit).groupBy(key, "page_id").agg(F.count(F.lit(1)).alias("rows"))
+    copies = same.groupBy("content").agg(F.min("page_id").alias("first_id"), F.sum("rows").alias("pages"), (F.min_by("rows", "page_id") == 1).alias("alone"))
+    copies = stored(copies.where("pages > 1").select("content", "first_id", "alone"), "warc-copies")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = []
-            for row, page, url, payload, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                records += page_records(row, page, url, payload, None if first is None or first == page else first, segment)
+            for row, page, url, payload, first, alone in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                records += page_records(row, page, url, payload, None if first is None or first == page else first, segment,
+                                        first is not None and alone)
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
 
     rows = pages.withColumn("content", F.sha1("payload")).join(size_checked(copies, 56), "content", "left")
-    rows.select(F.monotonically_increasing_id(), "page_id", "url", "payload", "first_id").mapInArrow(run, "value binary") \
+    rows.select(F.monotonically_increasing_id(), "page_id", "url", "payload", "first_id", "alone").mapInArrow(run, "value binary") \
         .select(F.col("value").cast("string")).write.option("lineSep", _END.decode()).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path, compression="gzip")
 
 
@@ -131,7 +139,7 @@ def _page(fields: dict[str, str], block: bytes) -> dict:
     if kind == "revisit":
         size = int(re.search(rb"Content-Length: (\d+)", head)[1])
         return {"page_id": page, "payload": None, "payload_bytes": size, "payload_digest": stated, "record_type": kind,
-                "refers_to": int(fields["WARC-Refers-To"].removeprefix("<urn:page-id:").rstrip(">"))}
+                "refers_to": int(fields["X-Refers-To-Page-ID"])}
     payload = unchunked(body)
     if digest(payload) != stated:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its digest")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -253,6 +254,26 @@ def test_archives_round_trip(spark, tmp_path):
                for r in found for h in [next(p[2] or "" for p in pages if p[0] == r.page_id)])
 
 
+def test_revisits_name_the_record_of_their_response(spark, tmp_path):
+    pages = [(k, f"http://a/{k}", ("x" * 3000, "y", "", None)[k % 4]) for k in range(40)]
+    pages += [(0, "u", "y"), (50, None, "twice"), (50, None, "twice"), (51, None, "twice")]  # an id of two pages, and a whole repeat
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), f"{tmp_path}/warc", segment=1000)
+    found = [fields for file in tmp_path.glob("warc/part-*") for fields, _ in warc.records(gzip.decompress(file.read_bytes()))]
+    records = {fields["WARC-Record-ID"]: fields for fields in found}
+    assert len(records) == len(found)
+    revisits = [fields for fields in found if fields["WARC-Type"] == "revisit"]
+    for fields in revisits:
+        if fields["X-Refers-To-Page-ID"] == "50":
+            assert "WARC-Refers-To" not in fields
+            continue
+        response = records[fields["WARC-Refers-To"]]
+        assert response["WARC-Type"] == "response" and response["X-Page-ID"] == fields["X-Refers-To-Page-ID"]
+        assert response["WARC-Payload-Digest"] == fields["WARC-Payload-Digest"]
+    # Of each payload, the smallest page is the response: 40 + 1 rows with three payloads, and one copy of the repeat.
+    assert len(revisits) == 41 - 3 + 1
+    assert {r.payload_bytes for r in warc.read_archives(spark, f"{tmp_path}/warc").collect()} == {0, 1, 5, 3000}
+
+
 def test_scores_tell_the_target_apart(spark):
     draw = random.Random(3)
     plain, other = [f"a{k}" for k in range(60)], [f"b{k}" for k in range(60)]
