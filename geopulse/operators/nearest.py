@@ -9,8 +9,9 @@ the point is resolved. Points that are not resolved go on to the next, coarser
 level. The last level is as large as the whole edge set, with cells clamped to
 it, so every point is resolved there.
 
-Each index cell lists the edges (at coarse levels, the polygon parts) of its whole
-3 x 3 neighbourhood, so each level is one equi-join of one cell key per pending
+Each index cell lists the edges of its whole 3 x 3 neighbourhood. Coarse levels list
+groups of neighbouring edges with their bounding boxes, and of these only the ones that
+can be nearest to some point of the cell. So each level is one equi-join of one cell key per pending
 point (broadcast when the index's measured size allows, a shuffle join
 otherwise) and one scan of that row: no per-point shuffle. The pending set is
 checkpointed between levels. Most points are resolved at the first levels, where
@@ -26,11 +27,13 @@ from geopulse.config import checkpoint_root
 from geopulse.operators.regions import region_edges
 
 BASE_CELL = 0.05
-# From this cell size on, cells list whole polygon parts (bounding box and edges)
-# instead of single edges, and parts are pruned by their box distance.
-PART_LEVEL = 0.5
+# From this cell size on, cells list groups of edges (bounding box and edges)
+# instead of single edges, and groups are pruned by their box distance.
+GROUP_LEVEL = 0.5
+# Edges of a region are grouped by squares of this part of a cell.
+GROUPS_PER_CELL = 16
 # Cell size ratio between consecutive levels.
-GROWTH = 4
+GROWTH = 16
 BROADCAST_LIMIT = 256 * 1024 * 1024
 EDGE_BYTES = 64
 
@@ -55,38 +58,58 @@ def _closest(edges: Column, px: Column, py: Column) -> Column:
                                                              e["priority"].alias("p"), e["name"].alias("n"))))
 
 
-def _box_distance2(px: Column, py: Column, part: Column) -> Column:
-    dx = F.greatest(part["min_x"] - px, F.lit(0.0), px - part["max_x"])
-    dy = F.greatest(part["min_y"] - py, F.lit(0.0), py - part["max_y"])
+def _box_distance2(px: Column, py: Column, group: Column) -> Column:
+    dx = F.greatest(group["min_x"] - px, F.lit(0.0), px - group["max_x"])
+    dy = F.greatest(group["min_y"] - py, F.lit(0.0), py - group["max_y"])
     return dx * dx + dy * dy
 
 
-def _closest_part(parts: Column, px: Column, py: Column) -> Column:
-    """Closest edge over polygon parts, nearest boxes first; a part whose box is
+def _closest_in_groups(groups: Column, px: Column, py: Column) -> Column:
+    """Closest edge over groups of edges, nearest boxes first; a group whose box is
     farther than the best distance so far cannot hold a closer edge and is skipped."""
     start = F.struct(F.lit(float("inf")).alias("d"), F.lit(2**31 - 1).alias("p"), F.lit(None).cast("string").alias("n"))
-    ranked = F.array_sort(F.transform(parts, lambda part: F.struct(_box_distance2(px, py, part).alias("lb"),
-                                                                   part["edges"].alias("edges"))))
+    ranked = F.array_sort(F.transform(groups, lambda group: F.struct(_box_distance2(px, py, group).alias("lb"),
+                                                                   group["edges"].alias("edges"))))
 
-    def step(acc, part):
-        return F.when(part["lb"] > acc["d"], acc).otherwise(
-            F.array_min(F.array(acc, _closest(part["edges"], px, py))))
+    def step(acc, group):
+        return F.when(group["lb"] > acc["d"], acc).otherwise(
+            F.array_min(F.array(acc, _closest(group["edges"], px, py))))
 
     return F.aggregate(ranked, start, step)
 
 
-def _part_index(edges: DataFrame, size: float) -> DataFrame:
-    g = F.lit(size)
-    parts = (edges.groupBy("priority", "name", "part")
-                  .agg(F.min(F.least("x1", "x2")).alias("min_x"), F.max(F.greatest("x1", "x2")).alias("max_x"),
-                       F.min(F.least("y1", "y2")).alias("min_y"), F.max(F.greatest("y1", "y2")).alias("max_y"),
-                       F.collect_list(F.struct("priority", "name", "x1", "y1", "x2", "y2")).alias("edges")))
-    placed = (parts.withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_x") / g) - 1,
-                                                          F.floor(F.col("max_x") / g) + 1)))
-                   .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_y") / g) - 1,
-                                                          F.floor(F.col("max_y") / g) + 1))))
+def _box_gap2(cell: tuple[Column, Column], g: float, group: Column, farthest: bool) -> Column:
+    """Squared distance between an index cell and a group's box, between their nearest or farthest points."""
+    (x, y), zero = cell, F.lit(0.0)
+    if farthest:
+        dx = F.greatest(group["max_x"] - x, x + g - group["min_x"])
+        dy = F.greatest(group["max_y"] - y, y + g - group["min_y"])
+    else:
+        dx = F.greatest(group["min_x"] - x - g, zero, x - group["max_x"])
+        dy = F.greatest(group["min_y"] - y - g, zero, y - group["max_y"])
+    return dx * dx + dy * dy
+
+
+def _group_index(edges: DataFrame, size: float, inside: bool) -> DataFrame:
+    """Groups of edges by cell; with ``inside``, for points that lie in their cell, only those that can be nearest."""
+    g, part = F.lit(size), F.lit(size / GROUPS_PER_CELL)
+    groups = (edges.groupBy("priority", "name", F.floor((F.col("x1") + F.col("x2")) / 2 / part).alias("gx"),
+                            F.floor((F.col("y1") + F.col("y2")) / 2 / part).alias("gy"))
+                   .agg(F.min(F.least("x1", "x2")).alias("min_x"), F.max(F.greatest("x1", "x2")).alias("max_x"),
+                        F.min(F.least("y1", "y2")).alias("min_y"), F.max(F.greatest("y1", "y2")).alias("max_y"),
+                        F.collect_list(F.struct("priority", "name", "x1", "y1", "x2", "y2")).alias("edges")))
+    placed = (groups.withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_x") / g) - 1,
+                                                           F.floor(F.col("max_x") / g) + 1)))
+                    .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_y") / g) - 1,
+                                                           F.floor(F.col("max_y") / g) + 1))))
+    if inside:
+        cell = F.col("cx") * g, F.col("cy") * g
+        box = F.struct("min_x", "max_x", "min_y", "max_y")
+        # Some group is at most this far from every point of the cell; the margin covers rounding.
+        reach = placed.groupBy("cx", "cy").agg((F.min(_box_gap2(cell, size, box, True)) * (1 + 1e-9)).alias("reach"))
+        placed = placed.join(reach, ["cx", "cy"]).where(_box_gap2(cell, size, box, False) <= F.col("reach"))
     return placed.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("min_x", "max_x", "min_y", "max_y", "edges")).alias("parts"))
+        F.collect_list(F.struct("min_x", "max_x", "min_y", "max_y", "edges")).alias("groups"))
 
 
 def _edge_index(edges: DataFrame, size: float) -> DataFrame:
@@ -109,7 +132,7 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
     """
     spark = points.sparkSession
     checkpoint_root(spark)
-    edges = region_edges(regions).select("priority", "name", "part", "x1", "y1", "x2", "y2").cache()
+    edges = region_edges(regions).select("priority", "name", "x1", "y1", "x2", "y2").cache()
     ext = edges.agg(F.min(F.least("x1", "x2")).alias("a"), F.max(F.greatest("x1", "x2")).alias("b"),
                     F.min(F.least("y1", "y2")).alias("c"), F.max(F.greatest("y1", "y2")).alias("d"),
                     F.count(F.lit(1)).alias("n")).first()
@@ -127,9 +150,9 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
     resolved = []
     for level, size in enumerate(sizes):
         last = level == len(sizes) - 1
-        by_part = size >= PART_LEVEL
-        index = (_part_index(edges, size) if by_part else _edge_index(edges, size)).cache()
-        sizes_col = (F.aggregate("parts", F.lit(0), lambda a, p: a + F.size(p["edges"])) if by_part
+        grouped = size >= GROUP_LEVEL
+        index = (_group_index(edges, size, inside=not last) if grouped else _edge_index(edges, size)).cache()
+        sizes_col = (F.aggregate("groups", F.lit(0), lambda a, p: a + F.size(p["edges"])) if grouped
                      else F.size("edges"))
         entries = index.select(F.sum(sizes_col)).first()[0] or 0
         if entries * EDGE_BYTES <= broadcast_limit:
@@ -141,7 +164,7 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
             cx = F.least(F.greatest(cx, F.floor(F.lit(ext["a"]) / g)), F.floor(F.lit(ext["b"]) / g))
             cy = F.least(F.greatest(cy, F.floor(F.lit(ext["c"]) / g)), F.floor(F.lit(ext["d"]) / g))
         probes = pending.select(*keys, "_x", "_y", cx.alias("cx"), cy.alias("cy"))
-        closest = (_closest_part(F.col("parts"), F.col("_x"), F.col("_y")) if by_part
+        closest = (_closest_in_groups(F.col("groups"), F.col("_x"), F.col("_y")) if grouped
                    else _closest(F.col("edges"), F.col("_x"), F.col("_y")))
         found = probes.join(index, ["cx", "cy"], "left").select(*keys, "_x", "_y", closest.alias("b"))
         ok = F.col("b.n").isNotNull() & (F.lit(last) | (F.sqrt("b.d") < F.lit(size)))
