@@ -78,6 +78,21 @@ def test_near_copies(spark, rows, block):
     same(found.select("id", "n_shingles", "component_id").collect(), [(r[0], len(s), least[x]) for r, s, x in zip(table, sets, label, strict=True)])
 
 
+def test_exact_copies_are_not_compared_in_pairs(spark, monkeypatch):
+    written, stored = {}, near_copies.stored
+
+    def counted(frame, label, *options):
+        out = stored(frame, label, *options)
+        written[label] = out.count()
+        return out
+
+    monkeypatch.setattr(near_copies, "stored", counted)
+    text = " ".join(f"word{k}" for k in range(200))  # made up for the test
+    found = near_copies.near_copy_classes(spark.createDataFrame([(k, text) for k in range(12)], "doc_id long, text string").repartition(12))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert written["near-ties"] == 0
+
+
 def test_near_copies_of_nothing(empty):
     assert near_copies.without_near_copies(empty).count() == 0
 
