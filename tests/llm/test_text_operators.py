@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from geopulse.llm import encoding, fingerprints, grammar, mixing, near_copies, packing, quality, scoring, substrings, token_counts, warc
+from geopulse.llm import encoding, fingerprints, grammar, mixing, near_copies, packing, quality, scoring, substrings, tables, token_counts, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, extra string, id string, n_chars long"
@@ -104,6 +104,21 @@ def test_one_document_of_each_class_stays(spark):
     same(found.collect(), [(None, a), (None, b), (7, c), (7, d), (8, e), (None, f), (None, None), (None, None), (3, "")])
 
 
+def test_few_dropped_copies_spare_the_documents_a_shuffle(spark, monkeypatch):
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcdefghijkl"]  # made-up texts without a common word
+    docs = spark.createDataFrame([*enumerate(texts), (99, f"{texts[0]} end")], "doc_id long, text string")
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 100)  # room for the one dropped document, not for the twelve that stay
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = near_copies.without_near_copies(docs)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        same(found.collect(), list(enumerate(texts)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
 def test_quality(docs, rows, empty):
     wanted = []
     for row in rows:
