@@ -1,20 +1,17 @@
 """Nearest region boundary for points no region covers.
 
-An exact multi-resolution search. At level ``k`` the plane is cut into square
-cells of ``base * 2**k`` degrees and every boundary edge is listed under the cells
-its bounding box touches. A pending point looks at the edges of the 3 x 3 block of
-cells around its own cell: every edge outside that block is at least one cell size
-away, so a best distance strictly below the cell size is the global minimum and
-the point is resolved. Points that are not resolved go on to the next, coarser
-level. The last level is as large as the whole edge set, with cells clamped to
-it, so every point is resolved there.
-
-Each index cell lists the edges (at coarse levels, the polygon parts) of its whole
-3 x 3 neighbourhood, so each level is one equi-join of one cell key per pending
-point (broadcast when the index's measured size allows, a shuffle join
-otherwise) and one scan of that row: no per-point shuffle. The pending set is
-checkpointed between levels. Most points are resolved at the first levels, where
-cells hold few edges.
+An exact search that prunes the boundary edges once per occupied cell, not once per
+point. Points are grouped into square cells of ``base`` degrees, and each cell keeps
+the edges that can be nearest to any of its points. With ``c`` the centre of the box
+around the cell's points, ``r`` half its diagonal and ``D`` the distance from ``c`` to
+its closest edge, the edge nearest to a point of the cell is at most ``D + 2 * r``
+away from ``c``; every other edge is left out.
+
+Cells are pruned from coarse to fine: the coarsest look at all edges, every finer cell
+only at those its parent kept. A point is the last and finest cell, with ``r = 0``.
+Each step joins cells with edges on the parent cell and compares them in two passes,
+one for the least distance and one for the edges within reach of it, so the pairs are
+streamed and never stored or shuffled where one side is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -25,78 +22,72 @@ from pyspark.sql import functions as F
 from geopulse.config import checkpoint_root
 from geopulse.operators.regions import region_edges
 
-BASE_CELL = 0.05
-# From this cell size on, cells list whole polygon parts (bounding box and edges)
-# instead of single edges, and parts are pruned by their box distance.
-PART_LEVEL = 0.5
-# Cell size ratio between consecutive levels.
-GROWTH = 4
+BASE_CELL = 0.1
+# Each level's cells are 2**LEVEL_BITS times as wide as those of the next finer one.
+LEVEL_BITS = 2
+# The coarsest cells are at least this part of the edge set's extent wide.
+COARSEST = 1 / 8
 BROADCAST_LIMIT = 256 * 1024 * 1024
-EDGE_BYTES = 64
+# Approximate bytes a broadcast row (a cell or a listed edge) takes.
+ROW_BYTES = 128
+# Relative and absolute room for rounding, so edges at equal distance are all kept.
+ROUNDING = 1e-9
+EDGE = ["priority", "name", "x1", "y1", "x2", "y2"]
 
 
-def segment_distance2(px: Column, py: Column, e: Column) -> Column:
-    """Squared Euclidean distance from (px, py) to the segment ``e`` = (x1, y1, x2, y2)."""
-    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+def edge_distance2(px: Column, py: Column) -> Column:
+    """Squared Euclidean distance from (px, py) to the row's edge ``x1, y1, x2, y2``."""
+    x1, y1 = F.col("x1"), F.col("y1")
+    dx, dy = F.col("x2") - x1, F.col("y2") - y1
     length2 = dx * dx + dy * dy
-    t = F.when(length2 > 0, ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / length2).otherwise(F.lit(0.0))
+    t = F.when(length2 > 0, ((px - x1) * dx + (py - y1) * dy) / length2).otherwise(F.lit(0.0))
     t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
-    qx, qy = e["x1"] + t * dx, e["y1"] + t * dy
+    qx, qy = x1 + t * dx, y1 + t * dy
     return (px - qx) * (px - qx) + (py - qy) * (py - qy)
 
 
-def _closest(edges: Column, px: Column, py: Column) -> Column:
-    """The (d, p, n) = (squared distance, priority, name) of the closest edge in an array.
+def cell_of(base: float) -> dict[str, Column]:
+    """The columns ``cx, cy`` of a point's cell."""
+    return {"cx": F.floor(F.col("_x") / F.lit(base)), "cy": F.floor(F.col("_y") / F.lit(base))}
 
-    Each edge's distance is computed once; the smallest struct is the closest edge,
-    ties going to the lower priority by the struct's field order.
-    """
-    return F.array_min(F.transform(edges, lambda e: F.struct(segment_distance2(px, py, e).alias("d"),
-                                                             e["priority"].alias("p"), e["name"].alias("n"))))
-
-
-def _box_distance2(px: Column, py: Column, part: Column) -> Column:
-    dx = F.greatest(part["min_x"] - px, F.lit(0.0), px - part["max_x"])
-    dy = F.greatest(part["min_y"] - py, F.lit(0.0), py - part["max_y"])
-    return dx * dx + dy * dy
-
-
-def _closest_part(parts: Column, px: Column, py: Column) -> Column:
-    """Closest edge over polygon parts, nearest boxes first; a part whose box is
-    farther than the best distance so far cannot hold a closer edge and is skipped."""
-    start = F.struct(F.lit(float("inf")).alias("d"), F.lit(2**31 - 1).alias("p"), F.lit(None).cast("string").alias("n"))
-    ranked = F.array_sort(F.transform(parts, lambda part: F.struct(_box_distance2(px, py, part).alias("lb"),
-                                                                   part["edges"].alias("edges"))))
 
-    def step(acc, part):
-        return F.when(part["lb"] > acc["d"], acc).otherwise(
-            F.array_min(F.array(acc, _closest(part["edges"], px, py))))
+def _small(rows: DataFrame, broadcast_limit: int) -> DataFrame:
+    """The stored rows, marked for broadcast when their number allows it."""
+    return F.broadcast(rows) if rows.count() * ROW_BYTES <= broadcast_limit else rows
 
-    return F.aggregate(ranked, start, step)
 
+def _cells(occupied: DataFrame, level: int) -> DataFrame:
+    """The occupied cells of a level: cell, parent cell, and the centre and half
+    diagonal of the box around the cell's points."""
+    def at(name: str, k: int) -> Column:
+        return F.shiftright(name, LEVEL_BITS * k)
 
-def _part_index(edges: DataFrame, size: float) -> DataFrame:
-    g = F.lit(size)
-    parts = (edges.groupBy("priority", "name", "part")
-                  .agg(F.min(F.least("x1", "x2")).alias("min_x"), F.max(F.greatest("x1", "x2")).alias("max_x"),
-                       F.min(F.least("y1", "y2")).alias("min_y"), F.max(F.greatest("y1", "y2")).alias("max_y"),
-                       F.collect_list(F.struct("priority", "name", "x1", "y1", "x2", "y2")).alias("edges")))
-    placed = (parts.withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_x") / g) - 1,
-                                                          F.floor(F.col("max_x") / g) + 1)))
-                   .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_y") / g) - 1,
-                                                          F.floor(F.col("max_y") / g) + 1))))
-    return placed.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("min_x", "max_x", "min_y", "max_y", "edges")).alias("parts"))
+    boxes = (occupied.groupBy(at("cx", level).alias("cx"), at("cy", level).alias("cy"))
+                     .agg(F.min("min_x").alias("min_x"), F.max("max_x").alias("max_x"),
+                          F.min("min_y").alias("min_y"), F.max("max_y").alias("max_y")))
+    return boxes.select("cx", "cy", at("cx", 1).alias("px"), at("cy", 1).alias("py"),
+                        ((F.col("min_x") + F.col("max_x")) / 2).alias("mid_x"),
+                        ((F.col("min_y") + F.col("max_y")) / 2).alias("mid_y"),
+                        (F.hypot(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")) / 2).alias("r"))
 
 
-def _edge_index(edges: DataFrame, size: float) -> DataFrame:
-    g = F.lit(size)
-    lo_x, hi_x = F.floor(F.least("x1", "x2") / g) - 1, F.floor(F.greatest("x1", "x2") / g) + 1
-    lo_y, hi_y = F.floor(F.least("y1", "y2") / g) - 1, F.floor(F.greatest("y1", "y2") / g) + 1
-    placed = (edges.withColumn("cx", F.explode(F.sequence(lo_x, hi_x)))
-                   .withColumn("cy", F.explode(F.sequence(lo_y, hi_y))))
-    return placed.groupBy("cx", "cy").agg(F.collect_list(F.struct("priority", "name", "x1", "y1", "x2", "y2"))
-                                          .alias("edges"))
+def cell_edges(placed: DataFrame, edges: DataFrame, levels: int, broadcast_limit: int) -> DataFrame:
+    """``cx, cy`` and edge for every edge that can be nearest to a point of an occupied cell."""
+    occupied = (placed.groupBy("cx", "cy")
+                      .agg(F.min("_x").alias("min_x"), F.max("_x").alias("max_x"),
+                           F.min("_y").alias("min_y"), F.max("_y").alias("max_y")).checkpoint())
+    distance = F.sqrt(edge_distance2(F.col("mid_x"), F.col("mid_y")))
+    kept = edges
+    for level in reversed(range(levels)):
+        parent = [] if level == levels - 1 else ["px", "py"]
+        cells = _small(_cells(occupied, level).checkpoint(), broadcast_limit)
+        pairs = kept.join(cells, parent) if parent else kept.crossJoin(cells)
+        reach = (F.min(distance) + 2 * F.col("r")) * (1 + ROUNDING) + ROUNDING
+        reached = _small(pairs.groupBy(*cells.columns).agg(reach.alias("reach")).checkpoint(), broadcast_limit)
+        pairs = kept.join(reached, parent) if parent else kept.crossJoin(reached)
+        kept = pairs.where(distance <= F.col("reach")).select(F.col("cx").alias("px"), F.col("cy").alias("py"),
+                                                              *EDGE).checkpoint()
+    return kept.withColumnsRenamed({"px": "cx", "py": "cy"})
 
 
 def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: str = "longitude",
@@ -107,53 +98,25 @@ def nearest_regions(points: DataFrame, regions: DataFrame, keys: list[str], x: s
 
     Points must have non-NULL coordinates. Returns ``*keys, nearest, distance``.
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    edges = region_edges(regions).select("priority", "name", "part", "x1", "y1", "x2", "y2").cache()
+    checkpoint_root(points.sparkSession)
+    edges = region_edges(regions).select(*EDGE).checkpoint()
     ext = edges.agg(F.min(F.least("x1", "x2")).alias("a"), F.max(F.greatest("x1", "x2")).alias("b"),
                     F.min(F.least("y1", "y2")).alias("c"), F.max(F.greatest("y1", "y2")).alias("d"),
                     F.count(F.lit(1)).alias("n")).first()
-    pending = points.select(*keys, F.col(x).alias("_x"), F.col(y).alias("_y")).checkpoint()
+    # Stored with a number of its own, as equal keys may stand for several points.
+    located = points.select(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"),
+                            F.monotonically_increasing_id().alias("_id")).checkpoint()
     if not ext["n"]:
-        return pending.select(*keys, F.lit(None).cast("string").alias("nearest"),
+        return located.select(*keys, F.lit(None).cast("string").alias("nearest"),
                               F.lit(None).cast("double").alias("distance"))
-    extent = max(ext["b"] - ext["a"], ext["d"] - ext["c"], base)
-    sizes = []
-    size = base
-    while size < extent:
-        sizes.append(size)
-        size *= GROWTH
-    sizes.append(extent)
-    resolved = []
-    for level, size in enumerate(sizes):
-        last = level == len(sizes) - 1
-        by_part = size >= PART_LEVEL
-        index = (_part_index(edges, size) if by_part else _edge_index(edges, size)).cache()
-        sizes_col = (F.aggregate("parts", F.lit(0), lambda a, p: a + F.size(p["edges"])) if by_part
-                     else F.size("edges"))
-        entries = index.select(F.sum(sizes_col)).first()[0] or 0
-        if entries * EDGE_BYTES <= broadcast_limit:
-            index = F.broadcast(index)
-        g = F.lit(size)
-        cx, cy = F.floor(F.col("_x") / g), F.floor(F.col("_y") / g)
-        if last:
-            # Clamp far points next to the edge set so their block covers all of it.
-            cx = F.least(F.greatest(cx, F.floor(F.lit(ext["a"]) / g)), F.floor(F.lit(ext["b"]) / g))
-            cy = F.least(F.greatest(cy, F.floor(F.lit(ext["c"]) / g)), F.floor(F.lit(ext["d"]) / g))
-        probes = pending.select(*keys, "_x", "_y", cx.alias("cx"), cy.alias("cy"))
-        closest = (_closest_part(F.col("parts"), F.col("_x"), F.col("_y")) if by_part
-                   else _closest(F.col("edges"), F.col("_x"), F.col("_y")))
-        found = probes.join(index, ["cx", "cy"], "left").select(*keys, "_x", "_y", closest.alias("b"))
-        ok = F.col("b.n").isNotNull() & (F.lit(last) | (F.sqrt("b.d") < F.lit(size)))
-        labelled = found.withColumn("_ok", ok).checkpoint()
-        index.unpersist()
-        resolved.append(labelled.where("_ok").select(*keys, F.col("b.n").alias("nearest"),
-                                                     F.sqrt("b.d").alias("distance")))
-        pending = labelled.where(~F.col("_ok")).select(*keys, "_x", "_y")
-        if last or pending.isEmpty():
-            break
-    out = resolved[0]
-    for part in resolved[1:]:
-        out = out.unionByName(part)
-    edges.unpersist()
-    return out
+    levels, size = 1, base
+    while size < COARSEST * max(ext["b"] - ext["a"], ext["d"] - ext["c"]):
+        levels, size = levels + 1, size * 2**LEVEL_BITS
+    listed = _small(cell_edges(located.withColumns(cell_of(base)), edges, levels, broadcast_limit), broadcast_limit)
+    d2 = edge_distance2(F.col("_x"), F.col("_y"))
+    # Grouped without the cell, so that adaptive execution may split a crowded cell's join.
+    least = (located.withColumns(cell_of(base)).join(listed, ["cx", "cy"])
+                    .groupBy(*located.columns).agg(F.min(d2).alias("_d2")))
+    closest = (least.withColumns(cell_of(base)).join(listed, ["cx", "cy"]).where(d2 == F.col("_d2"))
+                    .groupBy("_id", *keys, "_d2").agg(F.min(F.struct("priority", "name")).alias("_region")))
+    return closest.select(*keys, F.col("_region.name").alias("nearest"), F.sqrt("_d2").alias("distance"))

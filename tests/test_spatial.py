@@ -7,6 +7,7 @@ import math
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -229,6 +230,42 @@ def test_nearest_region_far_points(spark):
     assert got[1][0] is not None and got[1][1] > 500
 
 
+@pytest.mark.parametrize("broadcast_limit", [256 * 1024 * 1024, 0])
+def test_nearest_region_keeps_ties_repeated_keys_and_extreme_points(spark, broadcast_limit):
+    from geopulse.operators.nearest import nearest_regions
+    from geopulse.operators.regions import region_edges
+
+    square = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]})
+    other = json.dumps({"type": "Polygon", "coordinates": [_star(12, 3, [2.0, 1.0] * 40)]})
+    regions = spark.createDataFrame([("late", 5, square), ("early", 2, square), ("star", 9, other)],
+                                    "name string, priority int, geojson string")
+    points = [(i % 7 or None, -9.0 + 0.37 * (i % 83), -4.0 + 0.23 * (i % 61)) for i in range(300)]
+    points += [(1, 2.0, 0.5), (1, 2.0, 0.5), (None, -0.0, -3.0), (2, 999.0, 3.0), (2, -5e6, 7e5)]
+    edges = [tuple(r) for r in region_edges(regions).select("priority", "name", "x1", "y1", "x2", "y2").collect()]
+    want = []
+    for key, x, y in points:
+        d, _, name = min((_segment_distance(x, y, *e[2:]), e[0], e[1]) for e in edges)
+        want.append((str(key), name, round(d, 6)))
+    want.append(("3", "early", math.inf))  # the square of its distance is beyond a double
+    df = spark.createDataFrame(points + [(3, 1e300, 1.0)], "id int, longitude double, latitude double")
+    got = nearest_regions(df, regions, ["id"], broadcast_limit=broadcast_limit).collect()
+    assert sorted((str(r.id), r.nearest, round(r.distance, 6) if r.distance < math.inf else r.distance)
+                  for r in got) == sorted(want)
+
+
+def test_nearest_region_compares_points_with_few_edges_of_a_detailed_boundary(spark):
+    from geopulse.operators import nearest
+    from geopulse.operators.regions import region_edges
+
+    ring = json.dumps({"type": "Polygon", "coordinates": [_star(10, 50, [2.0] * 5000)]})
+    edges = region_edges(spark.createDataFrame([("round", 1, ring)], "name string, priority int, geojson string"))
+    points = spark.range(4000).selectExpr("13 + id % 63 / 63D AS _x", "49.5 + id / 4000D AS _y")
+    nearest.checkpoint_root(spark)
+    listed = nearest.cell_edges(points.withColumns(nearest.cell_of(0.1)), edges.select(*nearest.EDGE), 3, 2**28)
+    sizes = [r["count"] for r in listed.groupBy("cx", "cy").count().collect()]
+    assert len(sizes) >= 100 and max(sizes) < 1000
+
+
 def _star(cx, cy, radii, start=0.0):
     n = len(radii)
     pts = []
